@@ -42,3 +42,17 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     """
     n = df.count()
     return F.broadcast(df) if n <= row_limit else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before a CPU-heavy step (XML or JSON parsing).
+
+    A landed table can arrive as a few large files, each one scan task.  When
+    the frame has fewer partitions than the cluster has cores, its rows are
+    dealt round-robin to one partition per core, so the parse runs everywhere;
+    on a large input (many more splits than cores) nothing changes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,9 +45,10 @@ def build_session(app_name: str = "citeframe", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, making sure the SparkContext uses it.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Raises when it is unset:
-    jobs that cut lineage or land data need shared storage, and guessing a
-    local folder would break as soon as work moves to another executor.
+    Reads ``spark.checkpoint.dir`` from the session.  On a cluster it raises
+    when the setting is missing: jobs that cut lineage or land data need shared
+    storage, and a machine-local folder would break as soon as work moves to
+    another executor.  In local mode (one process) a new folder is made.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,8 +57,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        # Local mode runs in one process on one machine, so a folder of its own
+        # is as shared as storage gets there.
+        configured = tempfile.mkdtemp(prefix="citeframe-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

@@ -13,3 +13,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``; column and nested-field pruning
     and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def land(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing it) and read it back.
+
+    Used after expensive parsing: the landed table is computed once, later
+    filters and projections are pushed into its Parquet scan, and the
+    optimizer cannot push a filter back into the parse (which would evaluate
+    the parser again inside the filter).
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
