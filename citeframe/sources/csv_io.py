@@ -20,7 +20,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -29,6 +28,13 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
+# A null is written as an unquoted empty field and an empty string as a quoted
+# one ("").  On read, the parser turns an unquoted empty field into the null
+# marker and a quoted one into ''; the marker is a NUL character, which cannot
+# occur in text that came from XML, so no real value is mistaken for null.
+NULL_MARKER = "\u0000"
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARKER, "emptyValue": ""}
 
 SCHEMA_FOLDER = "_schema"
 
@@ -37,7 +43,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
               partition_by: list[str] | None = None, dynamic: bool = False) -> None:
     """Write ``df`` as CSV.  With ``dynamic``, an overwrite replaces only the
     partition folders present in ``df`` and leaves the others alone."""
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -47,7 +53,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` with an explicit schema (no inference)."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
 def write_csv_with_schema(df: DataFrame, path: str) -> None:
