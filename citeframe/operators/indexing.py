@@ -1,94 +1,133 @@
 """Suggest subject headings for a citation from its title and abstract.
 
-A multinomial naive Bayes model over hashed term counts, trained with Spark ML
-on citations that already carry headings.  The task is multi-label, so each
-training citation contributes one row per distinct heading; the model's
-class-probability vector then ranks every heading for a new citation, and the
-top ``k`` are kept with an in-row sort (no join, no shuffle at prediction).
-
-The model holds one weight per (heading, hashed term); its size is checked
-against a bound before training so that the copy shipped to each task stays
-small.  Citations are split into training and held-out sets by a hash of the
-pmid, so all records of a citation fall on the same side.
+A learned ranker over candidate headings, trained with Spark ML on citations
+that already carry headings:
+
+* candidates: every heading whose preferred name occurs as a run of words in
+  the title or the abstract (word n-grams of the text equi-joined with the
+  vocabulary's normalized names, so the work is linear in the text and no
+  pairs are enumerated), plus the ``k`` headings most often assigned in the
+  training citations;
+* features per (citation, candidate): name found in the title, name found in
+  the abstract, and the log frequency of the heading among training citations;
+* model: logistic regression predicting whether the heading is assigned; the
+  ``k`` candidates with the highest probability are suggested.
+
+Citations are split into training and held-out sets by a hash of the pmid,
+so all records of a citation fall on the same side.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeframe.operators.records import broadcast_if_small, one_per_record
 
-NUM_FEATURES = 1 << 11
-# Upper bound on heading x hashed-term weights shipped with the model.
-MAX_MODEL_WEIGHTS = 20_000_000
 # One citation in this many is held out for evaluation.
 HOLDOUT_BUCKETS = 5
+FEATURES = ("in_title", "in_abstract", "log_frequency")
 _KEY = ("source_file", "record_no")
 
 
+def normalized_words(c: Column) -> Column:
+    """Lower-cased words: letters and digits, anything else separates words."""
+    return F.filter(F.split(F.lower(F.coalesce(c, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def word_ngrams(words: Column, max_n: int) -> Column:
+    """Distinct runs of 1 to ``max_n`` consecutive words, joined by single spaces."""
+    grams = []
+    for n in range(1, max_n + 1):
+        starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - n + 1)) \
+            .otherwise(F.array().cast("array<int>"))
+        grams.append(F.transform(starts, lambda i, n=n: F.array_join(F.slice(words, i, n), " ")))
+    return F.array_distinct(F.flatten(F.array(*grams)))
+
+
 def citation_texts(citations: DataFrame) -> DataFrame:
-    """Per record: pmid, title plus abstract text, and its distinct heading ids."""
+    """Per record: pmid, title words, abstract words and distinct heading ids."""
     abstract = F.array_join(F.col("Article.Abstract.AbstractText._VALUE"), " ")
-    text = F.concat_ws(" ", F.col("Article.ArticleTitle"), abstract)
     uis = F.array_distinct(F.filter(F.col("MeshHeadingList.MeshHeading.DescriptorName._UI"),
                                     lambda u: u.isNotNull()))
     return one_per_record(citations.select(
-        *_KEY, F.col("PMID._VALUE").alias("pmid"), text.alias("text"), uis.alias("headings")))
+        *_KEY, F.col("PMID._VALUE").alias("pmid"),
+        normalized_words(F.col("Article.ArticleTitle")).alias("title_words"),
+        normalized_words(abstract).alias("abstract_words"),
+        F.coalesce(uis, F.array().cast("array<string>")).alias("headings")))
 
 
-def is_held_out(pmid) -> F.Column:
+def is_held_out(pmid: Column) -> Column:
     return F.pmod(F.xxhash64(pmid), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def train(labelled: DataFrame, num_features: int = NUM_FEATURES, smoothing: float = 0.1):
-    """Fit the pipeline on (text, headings) rows; returns the fitted model."""
-    rows = labelled.select("text", F.explode("headings").alias("descriptor_ui"))
-    n_labels = rows.select("descriptor_ui").distinct().count()
-    if n_labels * num_features > MAX_MODEL_WEIGHTS:
-        raise ValueError(f"{n_labels} headings x {num_features} features exceeds the model bound")
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="descriptor_ui", outputCol="label", handleInvalid="skip"),
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+",
-                       minTokenLength=2),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-        NaiveBayes(modelType="multinomial", smoothing=smoothing, labelCol="label"),
-    ])
-    return pipeline.fit(rows)
-
-
-def suggest(model, texts: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` headings per row of ``texts`` (which keeps its other columns)."""
-    labels = model.stages[0].labelsArray[0]
-    # The label indexer is only needed for training; prediction runs the text
-    # features and the classifier.
-    scored = PipelineModel(stages=model.stages[1:]).transform(texts)
-    probs = vector_to_array(F.col("probability"))
-    ranked = F.slice(F.array_sort(F.transform(
-        probs, lambda p, i: F.struct((-p).alias("neg"), i.alias("idx")))), 1, k)
-    label_array = F.array(*[F.lit(x) for x in labels])
-    keep = [c for c in texts.columns]
-    return scored.select(*keep, F.posexplode(ranked).alias("_r", "_s")).select(
-        *keep, (F.col("_r") + 1).cast("int").alias("rank"),
-        F.element_at(label_array, F.col("_s.idx") + 1).alias("descriptor_ui"),
-        (-F.col("_s.neg")).alias("score"))
-
-
-def mesh_indexing(citations: DataFrame, descriptors: DataFrame, k: int = 5,
-                  num_features: int = NUM_FEATURES) -> DataFrame:
+def vocabulary_names(descriptors: DataFrame) -> DataFrame:
+    """``descriptor_ui, name_key``: each preferred name as normalized words."""
+    return descriptors.select(
+        "descriptor_ui", F.array_join(normalized_words(F.col("descriptor_name")), " ").alias("name_key")) \
+        .where(F.col("name_key") != "")
+
+
+def candidates(texts: DataFrame, names: DataFrame, max_words: int, popular: list[str]) -> DataFrame:
+    """(record, heading) candidates with the match features."""
+    def matches(words_col: str, flag: str) -> DataFrame:
+        grams = texts.select(*_KEY, F.explode(word_ngrams(F.col(words_col), max_words)).alias("name_key"))
+        return grams.join(names, "name_key").select(*_KEY, "descriptor_ui", F.lit(1.0).alias(flag))
+
+    found = matches("title_words", "in_title").unionByName(
+        matches("abstract_words", "in_abstract"), allowMissingColumns=True)
+    popular_rows = texts.select(*_KEY, F.explode(F.array(*[F.lit(u) for u in popular])).alias("descriptor_ui"))
+    return found.unionByName(popular_rows, allowMissingColumns=True) \
+        .groupBy(*_KEY, "descriptor_ui").agg(
+            F.coalesce(F.max("in_title"), F.lit(0.0)).alias("in_title"),
+            F.coalesce(F.max("in_abstract"), F.lit(0.0)).alias("in_abstract"))
+
+
+def mesh_indexing(citations: DataFrame, descriptors: DataFrame, k: int = 5) -> DataFrame:
     """Train on citations with headings outside the held-out bucket and suggest
     ``k`` headings for every held-out record that has headings, marking the
     suggestions the record actually carries."""
     texts = citation_texts(citations).where(F.size("headings") > 0)
-    model = train(texts.where(~is_held_out(F.col("pmid"))), num_features)
-    held = texts.where(is_held_out(F.col("pmid")))
-    out = suggest(model, held.select(*_KEY, "pmid", "text", "headings"), k)
-    vocab = broadcast_if_small(descriptors.select(
-        F.col("descriptor_ui").alias("_ui"), "descriptor_name"))
+    train_texts = texts.where(~is_held_out(F.col("pmid")))
+    held_texts = texts.where(is_held_out(F.col("pmid")))
+
+    n_train = train_texts.count()
+    frequency = train_texts.select(F.explode("headings").alias("descriptor_ui")) \
+        .groupBy("descriptor_ui").agg(F.count(F.lit(1)).alias("_n"))
+    popular = [r.descriptor_ui for r in frequency.orderBy(F.desc("_n"), "descriptor_ui").limit(k).collect()]
+    log_freq = broadcast_if_small(frequency.select(
+        "descriptor_ui", F.log((F.col("_n") + 1) / F.lit(n_train + 1)).alias("log_frequency")))
+    unseen = math.log(1.0 / (n_train + 1))
+
+    names = vocabulary_names(descriptors)
+    max_words = names.select(F.max(F.size(F.split("name_key", " ")))).first()[0] or 1
+    names = broadcast_if_small(names)
+
+    def featured(part: DataFrame) -> DataFrame:
+        cands = candidates(part, names, max_words, popular)
+        return cands.join(log_freq, "descriptor_ui", "left") \
+            .fillna({"log_frequency": unseen}) \
+            .join(part.select(*_KEY, "pmid", "headings"), list(_KEY))
+
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    train = assembler.transform(featured(train_texts)).withColumn(
+        "label", F.array_contains("headings", F.col("descriptor_ui")).cast("double"))
+    model = LogisticRegression(maxIter=50, regParam=0.0).fit(train)
+
+    scored = model.transform(assembler.transform(featured(held_texts))) \
+        .withColumn("score", vector_to_array("probability")[1])
+    top = scored.groupBy(*_KEY, "pmid", "headings").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct(
+            (-F.col("score")).alias("neg"), "descriptor_ui", "score"))), 1, k).alias("_top"))
+    out = top.select(*_KEY, "pmid", "headings", F.posexplode("_top").alias("_r", "_s")).select(
+        *_KEY, "pmid", (F.col("_r") + 1).cast("int").alias("rank"),
+        F.col("_s.descriptor_ui").alias("descriptor_ui"), F.col("_s.score").alias("score"),
+        F.array_contains("headings", F.col("_s.descriptor_ui")).alias("is_assigned"))
+    vocab = broadcast_if_small(descriptors.select(F.col("descriptor_ui").alias("_ui"), "descriptor_name"))
     return out.join(vocab, out["descriptor_ui"] == vocab["_ui"], "left").select(
-        *_KEY, "pmid", "rank", "descriptor_ui", "descriptor_name", "score",
-        F.array_contains("headings", F.col("descriptor_ui")).alias("is_assigned"))
+        *_KEY, "pmid", "rank", "descriptor_ui", "descriptor_name", "score", "is_assigned")

@@ -16,7 +16,8 @@ from citeframe.functions.arrays import flatten_field, join_values, strip_markup,
 from citeframe.operators.records import one_per_record
 
 _KEY = ("source_file", "record_no")
-_PMID = F.col("PMID._VALUE")
+def _pmid():
+    return F.col("PMID._VALUE")
 
 
 def explode_keep_null(citations: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _record_keywords(citations: DataFrame) -> DataFrame:
     values = F.filter(flatten_field(F.col("KeywordList"), "Keyword", "_VALUE"),
                       lambda v: v.isNotNull())
     return one_per_record(citations.select(
-        *_KEY, _PMID.alias("pmid"), F.col("Article.ArticleTitle").alias("article_title"),
+        *_KEY, _pmid().alias("pmid"), F.col("Article.ArticleTitle").alias("article_title"),
         values.alias("keywords")))
 
 
@@ -89,7 +90,7 @@ def regroup_collect(citations: DataFrame) -> DataFrame:
     so the original order is restored exactly, repeats kept.
     """
     exploded = keyword_positions(citations, extra=(
-        _PMID.alias("pmid"), F.col("PMID._Version").alias("version"),
+        _pmid().alias("pmid"), F.col("PMID._Version").alias("version"),
         F.col("Article.ArticleTitle").alias("article_title"))) \
         .where(F.col("keyword").isNotNull() & F.col("pmid").isNotNull()
                & F.col("version").isNotNull())
@@ -123,6 +124,6 @@ def keywords_by_article(parsed: DataFrame) -> DataFrame:
     record has no keyword list; '' when its lists hold no value."""
     values = F.filter(flatten_field(F.col("KeywordList"), "Keyword", "_VALUE"),
                       lambda v: v.isNotNull() & (v != ""))
-    return parsed.select(*_KEY, _PMID.alias("pmid"),
+    return parsed.select(*_KEY, _pmid().alias("pmid"),
                          strip_markup(F.col("Article.ArticleTitle")).alias("article_title"),
                          join_values(values).alias("keywords"))

@@ -18,9 +18,16 @@ from citeframe.functions.dates import (
 from citeframe.operators.records import broadcast_if_small, one_per_record
 
 _KEY = ("source_file", "record_no")
-_PMID = F.col("PMID._VALUE")
-_ARTICLE = F.col("Article")
-_PUB_DATE = F.col("Article.Journal.JournalIssue.PubDate")
+def _pmid():
+    return F.col("PMID._VALUE")
+
+
+def _article():
+    return F.col("Article")
+
+
+def _pub_date():
+    return F.col("Article.Journal.JournalIssue.PubDate")
 
 
 def per_record(citations: DataFrame, *cols: Column) -> DataFrame:
@@ -42,14 +49,14 @@ def mesh_headings(citations: DataFrame) -> DataFrame:
 
 def abstract_text(citations: DataFrame) -> DataFrame:
     """Abstract sections of each record pipe-joined, text kept exactly."""
-    return per_record(citations, _PMID.alias("pmid"),
+    return per_record(citations, _pmid().alias("pmid"),
                       join_values(F.col("Article.Abstract.AbstractText._VALUE")).alias("abstract"))
 
 
 def grants_and_chemicals(citations: DataFrame) -> DataFrame:
     """Grant numbers and substance identifiers of each record, pipe-joined."""
     return per_record(
-        citations, _PMID.alias("pmid"),
+        citations, _pmid().alias("pmid"),
         join_values(F.col("Article.GrantList.Grant.GrantID")).alias("grant_ids"),
         join_values(F.col("ChemicalList.Chemical.NameOfSubstance._UI")).alias("chemicals"))
 
@@ -58,12 +65,12 @@ def nested_project(citations: DataFrame) -> DataFrame:
     """Flat typed columns selected by dotted path; a null anywhere on a path gives null."""
     return per_record(
         citations,
-        _PMID.alias("pmid"), F.col("PMID._Version").alias("version"),
+        _pmid().alias("pmid"), F.col("PMID._Version").alias("version"),
         F.col("Article.ArticleTitle").alias("article_title"),
         F.col("Article.Journal.Title").alias("journal_title"),
         F.col("Article.Journal.ISSN._VALUE").alias("issn"),
         F.col("MedlineJournalInfo.Country").alias("country"),
-        _PUB_DATE["Year"].try_cast("int").alias("pub_year"),
+        _pub_date()["Year"].try_cast("int").alias("pub_year"),
         F.col("Article.ArticleDate.Month").try_cast("int").alias("article_month"))
 
 
@@ -81,14 +88,14 @@ def filter_present(citations: DataFrame) -> DataFrame:
     authors = F.col("Article.AuthorList.Author")
     n_authors = F.coalesce(F.size(F.filter(authors, lambda a: a.isNotNull())), F.lit(0))
     return per_record(citations.where(F.col("Article.AuthorList").isNotNull()),
-                      _PMID.alias("pmid"), n_authors.cast("int").alias("n_authors"))
+                      _pmid().alias("pmid"), n_authors.cast("int").alias("n_authors"))
 
 
 def filter_has_topics(citations: DataFrame) -> DataFrame:
     """Records that carry keywords or subject headings (empty lists count)."""
     has_kw = F.col("KeywordList").isNotNull()
     has_mh = F.col("MeshHeadingList").isNotNull()
-    return per_record(citations.where(has_kw | has_mh), _PMID.alias("pmid"),
+    return per_record(citations.where(has_kw | has_mh), _pmid().alias("pmid"),
                       has_kw.alias("has_keywords"), has_mh.alias("has_headings"))
 
 
@@ -96,7 +103,7 @@ def composite_ids(citations: DataFrame) -> DataFrame:
     """``pmid_version`` and ``issntype_issn`` keys of each record."""
     issn = F.col("Article.Journal.ISSN")
     return per_record(citations,
-                      composite_id(_PMID, F.col("PMID._Version")).alias("pmid_id"),
+                      composite_id(_pmid(), F.col("PMID._Version")).alias("pmid_id"),
                       composite_id(issn["_IssnType"], issn["_VALUE"]).alias("issn_id"))
 
 
@@ -105,28 +112,28 @@ def article_dates(citations: DataFrame) -> DataFrame:
 
 
 def issue_dates(citations: DataFrame) -> DataFrame:
-    return per_record(citations, issue_date(_PUB_DATE).alias("pub_date"))
+    return per_record(citations, issue_date(_pub_date()).alias("pub_date"))
 
 
 def medline_dates(citations: DataFrame) -> DataFrame:
     """Start dates of the free-text issue dates, for records that have one."""
-    text = _PUB_DATE["MedlineDate"]
+    text = _pub_date()["MedlineDate"]
     return per_record(citations.where(text.isNotNull()), text.alias("medline_text"),
                       medline_date(text).alias("medline_date"))
 
 
 def best_dates(citations: DataFrame) -> DataFrame:
-    return per_record(citations, _PMID.alias("pmid"),
-                      best_publish_date(_ARTICLE).alias("publish_date"))
+    return per_record(citations, _pmid().alias("pmid"),
+                      best_publish_date(_article()).alias("publish_date"))
 
 
 def publication_years(citations: DataFrame) -> DataFrame:
-    return per_record(citations, _PMID.alias("pmid"), publication_year(_ARTICLE).alias("year"))
+    return per_record(citations, _pmid().alias("pmid"), publication_year(_article()).alias("year"))
 
 
 def publish_timestamps(citations: DataFrame) -> DataFrame:
     """Best publication date as text and as a timestamp (null when impossible)."""
-    text = best_publish_date(_ARTICLE)
+    text = best_publish_date(_article())
     return per_record(citations, text.alias("publish_date")) \
         .withColumn("publish_ts", parse_timestamp(F.col("publish_date")))
 
@@ -134,9 +141,9 @@ def publish_timestamps(citations: DataFrame) -> DataFrame:
 def record_dates(citations: DataFrame) -> DataFrame:
     """Per record: pmid, version, the best date as a calendar date, and the year."""
     return citations.select(
-        *_KEY, _PMID.alias("pmid"), F.col("PMID._Version").alias("version"),
-        parse_date(best_publish_date(_ARTICLE)).alias("publish_date"),
-        publication_year(_ARTICLE).alias("year"))
+        *_KEY, _pmid().alias("pmid"), F.col("PMID._Version").alias("version"),
+        parse_date(best_publish_date(_article())).alias("publish_date"),
+        publication_year(_article()).alias("year"))
 
 
 def fetch_by_id(citations: DataFrame, ids: DataFrame) -> DataFrame:
@@ -147,7 +154,7 @@ def fetch_by_id(citations: DataFrame, ids: DataFrame) -> DataFrame:
     """
     wanted = broadcast_if_small(ids.select(F.col(ids.columns[0]).alias("_id")).distinct())
     rows = citations.select(
-        *_KEY, _PMID.alias("pmid"), F.col("PMID._Version").alias("version"),
+        *_KEY, _pmid().alias("pmid"), F.col("PMID._Version").alias("version"),
         F.col("Article.ArticleTitle").alias("article_title"),
         F.col("Article.Journal.Title").alias("journal_title"))
     return one_per_record(rows.join(wanted, rows["pmid"] == wanted["_id"], "left_semi"))

@@ -18,7 +18,8 @@ from citeframe.operators.authors import AUTHOR_COLUMNS
 from citeframe.operators.records import one_per_record
 
 _KEY = ("source_file", "record_no")
-_ISSN = F.col("Article.Journal.ISSN._VALUE")
+def _issn():
+    return F.col("Article.Journal.ISSN._VALUE")
 
 
 def _n_authors():
@@ -102,7 +103,7 @@ def journal_author_counts(citations: DataFrame) -> DataFrame:
     all citations does not land whole in one task.
     """
     records = one_per_record(citations.select(
-        *_KEY, _ISSN.alias("issn"), F.col("Article.Journal.Title").alias("_title"),
+        *_KEY, _issn().alias("issn"), F.col("Article.Journal.Title").alias("_title"),
         F.struct(F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"))
         .alias("_citation"), _n_authors().alias("_n")))
     return records.groupBy("issn").agg(
@@ -116,7 +117,7 @@ def author_names(citations: DataFrame) -> DataFrame:
     """``(source_file, record_no, issn, author_name)`` for every non-null author
     with a last name; the name is ``LastName + ' ' + Initials`` (null initials
     count as empty)."""
-    authors = citations.select(*_KEY, _ISSN.alias("issn"),
+    authors = citations.select(*_KEY, _issn().alias("issn"),
                                F.explode("Article.AuthorList.Author").alias("_a"))
     a = F.col("_a")
     return authors.where(a.isNotNull() & a["LastName"].isNotNull()).select(
@@ -170,7 +171,7 @@ def year_quantiles(citations: DataFrame, probabilities=QUANTILES,
     a mergeable percentile sketch per journal.
     """
     years = one_per_record(citations.select(
-        *_KEY, _ISSN.alias("issn"), publication_year(F.col("Article")).alias("year"))) \
+        *_KEY, _issn().alias("issn"), publication_year(F.col("Article")).alias("year"))) \
         .where(F.col("year").isNotNull())
     probs = [float(p) for p in probabilities]
     per_issn = years.groupBy("issn").agg(
