@@ -42,22 +42,24 @@ def connected_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -
     spark = memberships.sparkSession
     checkpoint_dir(spark)
     edges = star_edges(memberships).checkpoint()
-    labels = memberships.select("author_name").distinct() \
-        .select("author_name", F.col("author_name").alias("label")).checkpoint()
+    # The first round is the star itself: each name takes the least hub of its records.
+    hubs = memberships.groupBy("record").agg(F.min("author_name").alias("_hub"))
+    labels = memberships.join(hubs, "record").groupBy("author_name") \
+        .agg(F.min("_hub").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        # Least label among the node itself and its neighbours.
+        # Least label among the node itself and its neighbours ...
         neighbour = edges.join(labels.withColumnRenamed("author_name", "dst"), "dst") \
             .groupBy("src").agg(F.min("label").alias("_nl"))
         stepped = labels.join(neighbour.withColumnRenamed("src", "author_name"), "author_name", "left") \
-            .select("author_name", F.least("label", F.coalesce("_nl", "label")).alias("label"))
-        # Pointer jump: take the label of the label.
+            .select("author_name", F.col("label").alias("_old"),
+                    F.least("label", F.coalesce("_nl", "label")).alias("label"))
+        # ... then a pointer jump: take the label of the label.
         jump = stepped.select(F.col("author_name").alias("_l"), F.col("label").alias("_ll"))
         new_labels = stepped.join(jump, stepped["label"] == jump["_l"], "left") \
-            .select("author_name", F.least("label", F.coalesce("_ll", "label")).alias("label")) \
+            .select("author_name", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label")) \
             .checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "author_name") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new_labels
+        changed = new_labels.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new_labels.drop("_old")
         if changed == 0:
             break
     else:

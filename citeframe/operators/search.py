@@ -1,12 +1,18 @@
 """Search citations by subject heading, words and dates.
 
 A term matches a heading when the heading's descriptor name or descriptor id
-equals it, ignoring case and edge white space.  Each record's headings are
-exploded into match keys (lower-cased id and name) and equi-joined with the
-term list; the term list is broadcast after its size is checked, so a heading
-present in most records causes no skewed join partition.  Matches are counted
-per record first and only then per citation (pmid, version), so a citation with
-many records is combined map-side.
+equals it, ignoring case and edge white space.  Each record's headings give a
+set of match keys (lower-cased ids and names).
+
+When the term list is small (checked by counting it), the terms become a
+literal array and each record is matched in-row with ``array_intersect``: no
+join, no shuffle, and the filter runs inside the scan tasks, so a search over
+the whole corpus reads it once and shuffles only the matching records.  Above
+the bound, the records' match keys are exploded and equi-joined with the term
+table, a shuffle join planned by Spark (adaptive execution splits a hot
+heading's partition).  Matches are counted per record first and only then per
+citation (pmid, version), with partial aggregation, so a citation with many
+records is combined map-side.
 """
 
 from __future__ import annotations
@@ -44,6 +50,44 @@ def date_bound(text: str, upper: bool) -> dt.date:
     return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
 
 
+# Term lists up to this size are matched in-row as a literal array.
+IN_ROW_TERM_LIMIT = 10_000
+
+
+def small_term_list(terms: DataFrame, limit: int | None = None) -> list[str] | None:
+    """The normalized terms as a Python list when there are at most ``limit``
+    (default :data:`IN_ROW_TERM_LIMIT`); ``None`` means use the join path."""
+    limit = IN_ROW_TERM_LIMIT if limit is None else limit
+    head = [r.term for r in terms.limit(limit + 1).collect()]
+    return head if len(head) <= limit else None
+
+
+def match_keys() -> Column:
+    """Lower-cased descriptor ids and names of every heading of a record."""
+    headings = F.col("MeshHeadingList.MeshHeading")
+    empty = F.array().cast("array<string>")
+    ids = F.coalesce(F.transform(headings, lambda h: F.lower(h["DescriptorName"]["_UI"])), empty)
+    names = F.coalesce(F.transform(headings, lambda h: F.lower(h["DescriptorName"]["_VALUE"])), empty)
+    return F.filter(F.array_distinct(F.concat(ids, names)), lambda k: k.isNotNull())
+
+
+def record_matches(citations: DataFrame, term_list: list[str], lo: dt.date | None = None,
+                   hi: dt.date | None = None) -> DataFrame:
+    """Per record with at least one match in bounds: key, citation id, date,
+    year and the matched terms, computed in-row."""
+    terms = F.array(*[F.lit(t) for t in term_list]) if term_list else F.array().cast("array<string>")
+    recs = citations.select(
+        *_KEY, F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"),
+        parse_date(best_publish_date(F.col("Article"))).alias("publish_date"),
+        publication_year(F.col("Article")).alias("year"),
+        F.array_intersect(match_keys(), terms).alias("matched"))
+    if lo is not None:
+        recs = recs.where(F.col("publish_date") >= F.lit(lo))
+    if hi is not None:
+        recs = recs.where(F.col("publish_date") <= F.lit(hi))
+    return recs.where(F.size("matched") > 0)
+
+
 def heading_keys(citations: DataFrame, lo: dt.date | None = None,
                  hi: dt.date | None = None) -> DataFrame:
     """One row per (record, lower-cased heading id or name) with the record's
@@ -75,11 +119,14 @@ def matched_records(citations: DataFrame, terms: DataFrame, lo: dt.date | None =
     the number of distinct terms each matches.
 
     ``terms`` must already be normalized (one lower-cased ``term`` column).
-    Landing copies collapse in the per-record count.
+    Landing copies give identical rows, which the per-citation step absorbs.
     """
+    term_list = small_term_list(terms)
+    if term_list is not None:
+        return record_matches(citations, term_list, lo, hi).select(
+            *_KEY, "pmid", "version", "publish_date", F.size("matched").cast("int").alias("matched_terms"))
     keys = heading_keys(citations, lo, hi)
-    small_terms = broadcast_if_small(terms)
-    hits = keys.join(small_terms, keys["match_key"] == small_terms["term"], "inner")
+    hits = keys.join(terms, keys["match_key"] == terms["term"], "inner")
     return hits.groupBy(*_KEY, "pmid", "version", "publish_date").agg(
         F.count_distinct("term").cast("int").alias("matched_terms"))
 
@@ -134,23 +181,41 @@ def search_top_k(citations: DataFrame, terms: DataFrame, start: str, end: str,
 def search_hits(citations: DataFrame, terms: DataFrame, start: str, end: str) -> DataFrame:
     """The matching records themselves (all fields), for flattening downstream.
 
-    Only ``(source_file, record_no)`` of the hits travels to the semi join.
+    With a small term list this is a filter over the corpus (no shuffle); with
+    a large one, the matching record keys are semi-joined back, broadcast
+    when they are few.
     """
     norm = normalize_terms(terms)
     _require_terms(norm)
-    recs = matched_records(citations, norm, date_bound(start, False), date_bound(end, True)) \
-        .select(*_KEY)
-    return citations.join(recs, list(_KEY), "left_semi")
+    lo, hi = date_bound(start, False), date_bound(end, True)
+    term_list = small_term_list(norm)
+    if term_list is not None:
+        terms_col = F.array(*[F.lit(t) for t in term_list])
+        date = parse_date(best_publish_date(F.col("Article")))
+        return citations.where(date.between(F.lit(lo), F.lit(hi))
+                               & (F.size(F.array_intersect(match_keys(), terms_col)) > 0))
+    recs = matched_records(citations, norm, lo, hi).select(*_KEY).distinct()
+    return citations.join(broadcast_if_small(recs), list(_KEY), "left_semi")
 
 
 def citations_per_term_year(citations: DataFrame, terms: DataFrame) -> DataFrame:
-    """Distinct citations per (upper-cased term, publication year)."""
+    """Distinct citations per (upper-cased term, publication year).
+
+    Distinct (term, year, citation) rows are formed first (one shuffle keyed by
+    all four), then counted per (term, year) with partial aggregation, so the
+    term found in most citations is combined map-side.
+    """
     norm = normalize_terms(terms, upper=True).select(
         F.col("term").alias("term_upper"), F.lower("term").alias("term"))
-    keys = heading_keys(citations).where(F.col("year").isNotNull())
-    small_terms = broadcast_if_small(norm)
-    hits = keys.join(small_terms, keys["match_key"] == small_terms["term"], "inner") \
-        .where(F.col("pmid").isNotNull() & F.col("version").isNotNull())
+    term_list = small_term_list(norm.select("term"))
+    if term_list is not None:
+        pairs = record_matches(citations, term_list).where(F.col("year").isNotNull()) \
+            .select("pmid", "version", "year", F.explode("matched").alias("term")) \
+            .join(F.broadcast(norm), "term")
+    else:
+        keys = heading_keys(citations).where(F.col("year").isNotNull())
+        pairs = keys.join(norm, keys["match_key"] == norm["term"], "inner")
+    hits = pairs.where(F.col("pmid").isNotNull() & F.col("version").isNotNull())
     return hits.select(F.col("term_upper").alias("term"), F.col("year").cast("int").alias("year"),
                        "pmid", "version").distinct() \
         .groupBy("term", "year").agg(F.count(F.lit(1)).cast("bigint").alias("n_citations"))

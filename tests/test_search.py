@@ -71,3 +71,15 @@ def test_empty_terms_is_an_error(spark, citations):
 def test_bad_bound_is_an_error():
     with pytest.raises(ValueError):
         search.date_bound("13/2015", upper=False)
+
+
+def test_join_path_matches_in_row_path(citations, terms, monkeypatch):
+    def run():
+        found = search.mesh_search(citations, terms, "2013", "2015").collect()
+        per_year = search.citations_per_term_year(citations, terms).collect()
+        hits = search.search_hits(citations, terms, "2013", "2015").select("source_file", "record_no")
+        return sorted(map(tuple, found)), sorted(map(tuple, per_year)), sorted(map(tuple, hits.collect()))
+
+    in_row = run()
+    monkeypatch.setattr(search, "IN_ROW_TERM_LIMIT", 0)
+    assert run() == in_row
