@@ -179,3 +179,27 @@ def year_quantiles(citations: DataFrame, probabilities=QUANTILES,
     return per_issn.select("issn", F.posexplode("_q").alias("_i", "year_at_p")).select(
         "issn", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("p"),
         F.col("year_at_p").cast("int").alias("year_at_p"))
+
+
+def author_citation_counts(citations: DataFrame) -> DataFrame:
+    """Per author name (``LastName + ' ' + Initials``): distinct citations
+    (pmid, version), distinct records, and the first and last publication year.
+
+    Surnames follow a long-tailed distribution, so the distinct counts run as
+    two-phase aggregations: a very common name is combined map-side.
+    """
+    authors = citations.select(
+        "source_file", "record_no", _issn().alias("issn"),
+        F.struct(F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"))
+        .alias("_citation"),
+        publication_year(F.col("Article")).alias("year"),
+        F.explode("Article.AuthorList.Author").alias("_a"))
+    a = F.col("_a")
+    named = authors.where(a.isNotNull() & a["LastName"].isNotNull()).select(
+        "source_file", "record_no", "_citation", "year",
+        F.concat(a["LastName"], F.lit(" "), F.coalesce(a["Initials"], F.lit(""))).alias("author_name"))
+    per_record = named.distinct()
+    return per_record.groupBy("author_name").agg(
+        F.count_distinct("_citation").alias("n_citations"),
+        F.count_distinct("source_file", "record_no").alias("n_records"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"))

@@ -46,6 +46,10 @@ def journal_author_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.journal_author_counts(_citations(spark, tables_dir))
 
 
+def author_citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.author_citation_counts(_citations(spark, tables_dir))
+
+
 def approx_distinct_authors_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.approx_distinct_authors(_citations(spark, tables_dir))
 

@@ -502,3 +502,30 @@ SELECT coalesce(rd.day, fd.day) AS day, coalesce(rd.n_records, 0) AS n_records,
   coalesce(fd.n_files, 0) AS n_files
 FROM rd FULL JOIN fd ON rd.day = fd.day
 """
+
+
+TRIAL_DATES = f"""
+WITH t AS ({TRIALS_TABLE}),
+d AS (
+  SELECT page_from, trial_index, nct_id, start_date AS start_text, completion_date AS completion_text,
+    CAST(coalesce(try_strptime(trim(start_date), '%Y-%m-%d'), try_strptime(trim(start_date), '%Y-%m'),
+                  try_strptime(trim(start_date), '%B %-d, %Y')) AS DATE) AS start_day,
+    CAST(coalesce(try_strptime(trim(completion_date), '%Y-%m-%d'), try_strptime(trim(completion_date), '%Y-%m'),
+                  try_strptime(trim(completion_date), '%B %-d, %Y')) AS DATE) AS completion_day
+  FROM t)
+SELECT page_from, trial_index, nct_id, start_text, start_day, completion_text, completion_day,
+  CAST(date_diff('day', start_day, completion_day) AS INTEGER) AS duration_days
+FROM d
+"""
+
+AUTHOR_CITATION_COUNTS = f"""
+WITH a AS (
+  SELECT DISTINCT c.source_file, c.record_no, c.PMID._VALUE AS pmid, c.PMID._Version AS version,
+    {pub_year('c.Article')} AS year,
+    u.a.LastName || ' ' || coalesce(u.a.Initials, '') AS author_name
+  FROM citations c, unnest(c.Article.AuthorList.Author) AS u(a)
+  WHERE u.a IS NOT NULL AND u.a.LastName IS NOT NULL)
+SELECT author_name, count(DISTINCT (pmid, version)) AS n_citations,
+  count(DISTINCT (source_file, record_no)) AS n_records, min(year) AS first_year, max(year) AS last_year
+FROM a GROUP BY author_name
+"""

@@ -160,3 +160,10 @@ def test_pushed_filters_reach_the_scan(spark, small_dir):
     df = xml_reports.xml_scan_shards(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+def test_xml_scan_job_has_one_row_per_record(spark, small_dir):
+    parsed = xml_reports.xml_scan(spark, small_dir)
+    recs = read_table(spark, small_dir, "citation_records")
+    assert parsed.count() == recs.select("source_file", "record_no").distinct().count()
+    assert {"problem", "PMID", "Article", "landed_at"} <= set(parsed.columns)
