@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citeframe.functions.arrays import composite_id, flatten_field, join_values, str_cat
 from citeframe.functions.dates import best_publish_date, publication_year
-from citeframe.operators.records import one_per_record
+from citeframe.operators.records import drop_landing_copies
 
 AUTHOR_COLUMNS = (
     "Year", "PMID", "Journal_ISSN", "Article_Title", "Journal_Title",
@@ -62,14 +62,16 @@ def author_table(citations: DataFrame, keep_record_key: bool = False,
     per non-null author, and a collective author keeps a row with null names.
     Distinct records are all kept, even when their content is equal.  With
     ``keep_record_key`` the result starts with ``source_file`` and ``record_no``.
-    No shuffle happens apart from collapsing landing copies, which callers that
-    already hold one row per record can skip with ``collapse_copies=False``.
+    Landing copies are dropped without moving rows (see
+    :func:`~citeframe.operators.records.drop_landing_copies`), so the chain has
+    no shuffle; callers that already hold one row per record can skip that step
+    with ``collapse_copies=False``.
     """
+    if collapse_copies:
+        citations = drop_landing_copies(citations)
     per_record = citations.where(F.col("Article.AuthorList").isNotNull()).select(
         "source_file", "record_no", *citation_columns(),
         F.col("Article.AuthorList.Author").alias("_authors"))
-    if collapse_copies:
-        per_record = one_per_record(per_record)
     exploded = per_record.select(
         "source_file", "record_no", *_CITATION_COLUMNS,
         F.explode("_authors").alias("_author")).where(F.col("_author").isNotNull())
@@ -79,9 +81,9 @@ def author_table(citations: DataFrame, keep_record_key: bool = False,
 
 def author_positions(citations: DataFrame) -> DataFrame:
     """One row per non-null author with its 1-based position (nulls counted)."""
-    records = one_per_record(citations.select(
+    records = drop_landing_copies(citations).select(
         "source_file", "record_no", F.col("PMID._VALUE").alias("pmid"),
-        F.col("Article.AuthorList.Author").alias("_authors")))
+        F.col("Article.AuthorList.Author").alias("_authors"))
     return records.select("source_file", "record_no", "pmid",
                           F.posexplode("_authors").alias("_pos", "_author")) \
         .where(F.col("_author").isNotNull()) \
@@ -116,9 +118,9 @@ def authors_without_name(citations: DataFrame) -> DataFrame:
 
 def explode_investigators(citations: DataFrame) -> DataFrame:
     """One row per non-null investigator; their affiliation is a single struct."""
-    records = one_per_record(citations.select(
+    records = drop_landing_copies(citations).select(
         "source_file", "record_no", F.col("PMID._VALUE").alias("pmid"),
-        F.col("InvestigatorList.Investigator").alias("_people")))
+        F.col("InvestigatorList.Investigator").alias("_people"))
     p = F.col("_person")
     return records.select("source_file", "record_no", "pmid",
                           F.posexplode("_people").alias("_pos", "_person")) \

@@ -1,7 +1,8 @@
 """Baseline and update citations: union, upsert and revision history.
 
-Baseline citations are the parsed baseline files (simple schema); updates are
-parsed update records (mini schema).  A citation is a (pmid, version) pair.
+Baseline citations are the parsed baseline files (simple schema), in which a
+file landed twice gives copies; updates are parsed update records (mini
+schema), one row per record as the record parser returns them.  A citation is a (pmid, version) pair.
 Records of one citation are ordered baseline before update, then by
 ``source_file`` (files are numbered in time order), then by ``record_no``; the
 last one is current.
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeframe.functions.arrays import strip_markup
-from citeframe.operators.records import one_per_record
+from citeframe.operators.records import BROADCAST_ROW_LIMIT, broadcast_if_small, drop_landing_copies
 from citeframe.sources.xml_records import well_formed
 
 BASELINE = "baseline"
@@ -40,9 +41,10 @@ def union_summary(stacked: DataFrame) -> DataFrame:
 
 def tagged_records(baseline: DataFrame, updates: DataFrame, *extra) -> DataFrame:
     """Every record of either side with ``origin`` and ``_rank`` (0 baseline,
-    1 update), one row per record, skipping ill-formed updates and records
-    without a pmid or version.  A baseline frame that already carries
-    ``origin`` (a previously merged table) keeps it."""
+    1 update), skipping ill-formed updates and records without a pmid or
+    version.  ``baseline`` must hold one row per record (see
+    :func:`~citeframe.operators.records.drop_landing_copies`).  A baseline
+    frame that already carries ``origin`` (a previously merged table) keeps it."""
     def side(df: DataFrame, default_origin: str) -> DataFrame:
         origin = F.col("origin") if "origin" in df.columns else F.lit(default_origin)
         return df.select(
@@ -50,9 +52,8 @@ def tagged_records(baseline: DataFrame, updates: DataFrame, *extra) -> DataFrame
             F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"), *extra)
 
     both = side(baseline, BASELINE).unionByName(side(well_formed(updates), UPDATE))
-    both = both.where(F.col("pmid").isNotNull() & F.col("version").isNotNull()) \
+    return both.where(F.col("pmid").isNotNull() & F.col("version").isNotNull()) \
         .withColumn("_rank", F.when(F.col("origin") == UPDATE, 1).otherwise(0))
-    return one_per_record(both)
 
 
 def current_keys(records: DataFrame) -> DataFrame:
@@ -67,9 +68,11 @@ def current_keys(records: DataFrame) -> DataFrame:
         F.col("_c.source_file").alias("source_file"), F.col("_c.record_no").alias("record_no"))
 
 
-def merge_updates(baseline: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_updates(baseline: DataFrame, updates: DataFrame, collapse_copies: bool = True) -> DataFrame:
     """Upsert: one current record per citation, as (pmid, version, origin,
     source_file, record_no, article_title with markup removed)."""
+    if collapse_copies:
+        baseline = drop_landing_copies(baseline)
     records = tagged_records(baseline, updates,
                              strip_markup(F.col("Article.ArticleTitle")).alias("article_title"))
     keys = current_keys(records)
@@ -78,18 +81,35 @@ def merge_updates(baseline: DataFrame, updates: DataFrame) -> DataFrame:
         "pmid", "version", "origin", "source_file", "record_no", "article_title")
 
 
-def merged_table(baseline: DataFrame, updates: DataFrame) -> DataFrame:
+def merged_table(baseline: DataFrame, updates: DataFrame, collapse_copies: bool = True,
+                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The merged citation table holding every field of each current record,
     plus ``origin``.  Applying the same updates to the result again gives the
-    same table, because the result keeps each row's origin and key."""
-    keys = current_keys(tagged_records(baseline, updates)).select("origin", *_KEY)
-    base = baseline if "origin" in baseline.columns else baseline.withColumn("origin", F.lit(BASELINE))
+    same table, because the result keeps each row's origin and key.
+
+    The choice of current records runs on key columns only.  The wide rows are
+    then filtered by removing the superseded records, which are few (only
+    citations revised more than once have any); when they fit the broadcast
+    bound this is a broadcast anti-join and the wide rows never move.
+    """
+    base = drop_landing_copies(baseline) if collapse_copies else baseline
+    records = tagged_records(base, updates)
+    keys = current_keys(records).select("origin", *_KEY)
+    stale = records.select("origin", *_KEY).join(keys, ["origin", *_KEY], "left_anti")
+    if "origin" not in base.columns:
+        base = base.withColumn("origin", F.lit(BASELINE))
     ups = well_formed(updates).drop("problem").withColumn("origin", F.lit(UPDATE))
-    full = base.unionByName(ups, allowMissingColumns=True)
-    return full.join(keys, ["origin", *_KEY], "left_semi").distinct()
+    # Updates already merged into ``baseline`` (a previous result) are not added twice.
+    merged_before = base.where(F.col("origin") == UPDATE).select(*_KEY)
+    ups = ups.join(broadcast_if_small(merged_before), list(_KEY), "left_anti")
+    full = base.unionByName(ups, allowMissingColumns=True) \
+        .where(F.col("PMID._VALUE").isNotNull() & F.col("PMID._Version").isNotNull())
+    if stale.count() <= row_limit:
+        return full.join(F.broadcast(stale), ["origin", *_KEY], "left_anti")
+    return full.join(keys, ["origin", *_KEY], "left_semi")
 
 
-def revision_history(baseline: DataFrame, updates: DataFrame) -> DataFrame:
+def revision_history(baseline: DataFrame, updates: DataFrame, collapse_copies: bool = True) -> DataFrame:
     """Every record of every citation with its revision number, the landing
     time of the next revision and whether it is current.
 
@@ -99,6 +119,8 @@ def revision_history(baseline: DataFrame, updates: DataFrame) -> DataFrame:
     origin, file) segment by ``record_no``, then over the much smaller list of
     segments per citation, whose running counts give each segment's offset.
     """
+    if collapse_copies:
+        baseline = drop_landing_copies(baseline)
     recs = tagged_records(baseline, updates)
     seg_cols = ["pmid", "version", "_rank", "source_file"]
     in_file = Window.partitionBy(*seg_cols).orderBy("record_no")

@@ -27,7 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeframe.operators.records import broadcast_if_small, one_per_record
+from citeframe.operators.records import broadcast_if_small, drop_landing_copies
 
 # One citation in this many is held out for evaluation.
 HOLDOUT_BUCKETS = 5
@@ -55,11 +55,11 @@ def citation_texts(citations: DataFrame) -> DataFrame:
     abstract = F.array_join(F.col("Article.Abstract.AbstractText._VALUE"), " ")
     uis = F.array_distinct(F.filter(F.col("MeshHeadingList.MeshHeading.DescriptorName._UI"),
                                     lambda u: u.isNotNull()))
-    return one_per_record(citations.select(
+    return drop_landing_copies(citations).select(
         *_KEY, F.col("PMID._VALUE").alias("pmid"),
         normalized_words(F.col("Article.ArticleTitle")).alias("title_words"),
         normalized_words(abstract).alias("abstract_words"),
-        F.coalesce(uis, F.array().cast("array<string>")).alias("headings")))
+        F.coalesce(uis, F.array().cast("array<string>")).alias("headings"))
 
 
 def is_held_out(pmid: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeframe.functions.arrays import flatten_field, join_values, strip_markup, to_ascii
-from citeframe.operators.records import one_per_record
+from citeframe.operators.records import drop_landing_copies
 
 _KEY = ("source_file", "record_no")
 def _pmid():
@@ -23,7 +23,7 @@ def _pmid():
 def explode_keep_null(citations: DataFrame) -> DataFrame:
     """One row per keyword list, a null list included; a record whose list of
     lists is null or empty keeps a single row with null list fields."""
-    records = one_per_record(citations.select(*_KEY, F.col("KeywordList").alias("_lists")))
+    records = drop_landing_copies(citations).select(*_KEY, F.col("KeywordList").alias("_lists"))
     lst = F.col("_list")
     return records.select(*_KEY, F.posexplode_outer("_lists").alias("_pos", "_list")).select(
         *_KEY,
@@ -35,7 +35,7 @@ def explode_keep_null(citations: DataFrame) -> DataFrame:
 def keyword_positions(citations: DataFrame, extra=()) -> DataFrame:
     """One row per non-null keyword element of a non-null keyword list, with its
     1-based list and keyword positions (null entries counted)."""
-    records = one_per_record(citations.select(*_KEY, *extra, F.col("KeywordList").alias("_lists")))
+    records = drop_landing_copies(citations).select(*_KEY, *extra, F.col("KeywordList").alias("_lists"))
     extra_names = [f for f in records.columns if f not in (*_KEY, "_lists")]
     lists = records.select(*_KEY, *extra_names, F.posexplode("_lists").alias("_li", "_list")) \
         .where(F.col("_list.Keyword").isNotNull())
@@ -56,9 +56,9 @@ def _record_keywords(citations: DataFrame) -> DataFrame:
     """Per record: pmid, title and its non-null keyword values in document order."""
     values = F.filter(flatten_field(F.col("KeywordList"), "Keyword", "_VALUE"),
                       lambda v: v.isNotNull())
-    return one_per_record(citations.select(
+    return drop_landing_copies(citations).select(
         *_KEY, _pmid().alias("pmid"), F.col("Article.ArticleTitle").alias("article_title"),
-        values.alias("keywords")))
+        values.alias("keywords"))
 
 
 def flatten_by_key(citations: DataFrame) -> DataFrame:

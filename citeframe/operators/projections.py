@@ -1,8 +1,8 @@
 """One-row-per-record views of a citation: projections, array paths, dates.
 
-Each function selects only the fields it needs (so the Parquet scan reads only
-those nested columns), computes its columns with built-in expressions, and then
-collapses landing copies on the small projected result.
+Each function drops landing copies without moving rows, selects only the
+fields it needs (so the Parquet scan reads only those nested columns) and
+computes its columns with built-in expressions: a narrow chain with no shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from citeframe.functions.dates import (
     article_date, best_publish_date, issue_date, medline_date, parse_date, parse_timestamp,
     publication_year,
 )
-from citeframe.operators.records import broadcast_if_small, one_per_record
+from citeframe.operators.records import broadcast_if_small, drop_landing_copies
 
 _KEY = ("source_file", "record_no")
 def _pmid():
@@ -32,7 +32,7 @@ def _pub_date():
 
 def per_record(citations: DataFrame, *cols: Column) -> DataFrame:
     """``source_file, record_no`` plus ``cols``, one row per record."""
-    return one_per_record(citations.select(*_KEY, *cols))
+    return drop_landing_copies(citations).select(*_KEY, *cols)
 
 
 def keyword_values(citations: DataFrame) -> DataFrame:
@@ -153,8 +153,8 @@ def fetch_by_id(citations: DataFrame, ids: DataFrame) -> DataFrame:
     broadcast only after its size is checked.
     """
     wanted = broadcast_if_small(ids.select(F.col(ids.columns[0]).alias("_id")).distinct())
-    rows = citations.select(
+    rows = drop_landing_copies(citations).select(
         *_KEY, _pmid().alias("pmid"), F.col("PMID._Version").alias("version"),
         F.col("Article.ArticleTitle").alias("article_title"),
         F.col("Article.Journal.Title").alias("journal_title"))
-    return one_per_record(rows.join(wanted, rows["pmid"] == wanted["_id"], "left_semi"))
+    return rows.join(wanted, rows["pmid"] == wanted["_id"], "left_semi")

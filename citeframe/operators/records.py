@@ -2,11 +2,13 @@
 
 A citation *record* is identified by ``(source_file, record_no)``.  A file that
 landed twice gives identical copies of its rows; every operator that reports per
-record collapses those copies.
+record drops those copies first, with :func:`drop_landing_copies`, which moves
+no wide rows through a shuffle.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +20,36 @@ RECORD_KEY = ("source_file", "record_no")
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def one_per_record(df: DataFrame) -> DataFrame:
-    """Collapse landing copies: one row per ``(source_file, record_no)``.
+def drop_landing_copies(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Keep one physical row per ``(source_file, record_no)``, without shuffling rows.
 
-    ``df`` must carry both key columns.  Copies of a record are identical rows,
-    so a plain ``distinct`` is exact; it plans as a hash aggregation with a
-    map-side combine, so a record copied many times costs one row per map task
-    in the shuffle.  Project only the columns you need before calling this:
-    Catalyst pushes the projection into the Parquet scan, nested fields included.
+    ``df`` must be a file scan (possibly filtered), so that each physical row is
+    identified by ``_metadata.file_path`` and ``_metadata.row_index``.  One
+    aggregation over the key columns alone (map-side combined, so even a very
+    large group of copies is cheap) finds the duplicated keys; when there are
+    none, ``df`` is returned as it is.  Otherwise every copy but the one at the
+    least file position is removed by a broadcast anti-join, provided the
+    number of surplus copies is within ``row_limit``: the wide rows themselves
+    never move.  Beyond the bound, or for a frame that is not a file scan, the
+    copies are collapsed with ``distinct`` (copies are identical rows).
     """
-    missing = [k for k in RECORD_KEY if k not in df.columns]
-    if missing:
-        raise ValueError(f"record key columns missing: {missing}")
-    return df.distinct()
+    try:
+        located = df.withColumn("_copy_path", F.col("_metadata.file_path")) \
+            .withColumn("_copy_row", F.col("_metadata.row_index"))
+    except AnalysisException:
+        return df.distinct()
+    ids = located.select(*RECORD_KEY, F.struct("_copy_path", "_copy_row").alias("_at"))
+    dup = ids.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_keep")) \
+        .where(F.col("_n") > 1)
+    stats = dup.agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).first()
+    if not stats["keys"]:
+        return df
+    if stats["keys"] > row_limit or stats["rows"] - stats["keys"] > row_limit:
+        return df.distinct()
+    surplus = ids.join(F.broadcast(dup), list(RECORD_KEY)).where(F.col("_at") != F.col("_keep")) \
+        .select(F.col("_at._copy_path").alias("_copy_path"), F.col("_at._copy_row").alias("_copy_row"))
+    return located.join(F.broadcast(surplus), ["_copy_path", "_copy_row"], "left_anti") \
+        .drop("_copy_path", "_copy_row")
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from citeframe.functions.arrays import flatten_field, strip_ws
 from citeframe.functions.dates import best_publish_date, parse_date, publication_year
-from citeframe.operators.records import broadcast_if_small, one_per_record
+from citeframe.operators.records import broadcast_if_small, drop_landing_copies
 
 _KEY = ("source_file", "record_no")
 
@@ -224,8 +224,8 @@ def citations_per_term_year(citations: DataFrame, terms: DataFrame) -> DataFrame
 def mesh_heading_names(citations: DataFrame, descriptors: DataFrame) -> DataFrame:
     """Each heading with a descriptor id, resolved to the vocabulary's preferred
     name and tree position (null when the id is not in the vocabulary)."""
-    records = one_per_record(citations.select(
-        *_KEY, F.col("MeshHeadingList.MeshHeading").alias("_hs")))
+    records = drop_landing_copies(citations).select(
+        *_KEY, F.col("MeshHeadingList.MeshHeading").alias("_hs"))
     heads = records.select(*_KEY, F.posexplode("_hs").alias("_pos", "_h")) \
         .where(F.col("_h.DescriptorName._UI").isNotNull()).select(
             *_KEY, (F.col("_pos") + 1).cast("int").alias("heading_index"),
@@ -258,7 +258,7 @@ def text_search(citations: DataFrame, words: Sequence[str], first_year: int,
     an abstract section, a keyword or a heading name, within a year range.
 
     The words are literals in the predicate, so the search is a filter inside
-    each task: no join and no shuffle apart from collapsing landing copies.
+    each task: no join and no shuffle.
     """
     words = [w.lower() for w in words]
     if not words:
@@ -268,7 +268,7 @@ def text_search(citations: DataFrame, words: Sequence[str], first_year: int,
     for w in words:
         all_found = all_found & F.exists(text, _contains(w))
     year = publication_year(F.col("Article"))
-    hits = citations.where(year.between(first_year, last_year) & all_found)
-    return one_per_record(hits.select(
+    hits = drop_landing_copies(citations).where(year.between(first_year, last_year) & all_found)
+    return hits.select(
         *_KEY, F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"),
-        year.cast("int").alias("year")))
+        year.cast("int").alias("year"))

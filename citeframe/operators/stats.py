@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citeframe.functions.dates import MONTH_CODES, publication_year
 from citeframe.functions.arrays import lookup
 from citeframe.operators.authors import AUTHOR_COLUMNS
-from citeframe.operators.records import one_per_record
+from citeframe.operators.records import drop_landing_copies
 
 _KEY = ("source_file", "record_no")
 def _issn():
@@ -98,14 +98,14 @@ def journal_author_counts(citations: DataFrame) -> DataFrame:
     """Per journal (ISSN; null is one group): citations, records, author rows and
     the greatest title.
 
-    Copies are collapsed on a small per-record projection first; the journal
-    aggregation then combines map-side, so the journal holding a large share of
-    all citations does not land whole in one task.
+    Copies are dropped without moving rows; the journal aggregation then
+    combines map-side, so the journal holding a large share of all citations
+    does not land whole in one task.
     """
-    records = one_per_record(citations.select(
+    records = drop_landing_copies(citations).select(
         *_KEY, _issn().alias("issn"), F.col("Article.Journal.Title").alias("_title"),
         F.struct(F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"))
-        .alias("_citation"), _n_authors().alias("_n")))
+        .alias("_citation"), _n_authors().alias("_n"))
     return records.groupBy("issn").agg(
         F.max("_title").alias("journal_title"),
         F.count_distinct("_citation").alias("n_citations"),
@@ -167,11 +167,11 @@ def year_quantiles(citations: DataFrame, probabilities=QUANTILES,
                    accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quantiles of publication year per journal.
 
-    One value per record (copies collapsed on a three-column projection), then
-    a mergeable percentile sketch per journal.
+    One value per record (copies dropped without moving rows), then a
+    mergeable percentile sketch per journal.
     """
-    years = one_per_record(citations.select(
-        *_KEY, _issn().alias("issn"), publication_year(F.col("Article")).alias("year"))) \
+    years = drop_landing_copies(citations).select(
+        *_KEY, _issn().alias("issn"), publication_year(F.col("Article")).alias("year")) \
         .where(F.col("year").isNotNull())
     probs = [float(p) for p in probabilities]
     per_issn = years.groupBy("issn").agg(
@@ -186,7 +186,8 @@ def author_citation_counts(citations: DataFrame) -> DataFrame:
     (pmid, version), distinct records, and the first and last publication year.
 
     Surnames follow a long-tailed distribution, so the distinct counts run as
-    two-phase aggregations: a very common name is combined map-side.
+    two-phase aggregations: a very common name is combined map-side.  Every
+    aggregate ignores repeats, so landing copies need no separate step.
     """
     authors = citations.select(
         "source_file", "record_no", _issn().alias("issn"),
@@ -198,8 +199,7 @@ def author_citation_counts(citations: DataFrame) -> DataFrame:
     named = authors.where(a.isNotNull() & a["LastName"].isNotNull()).select(
         "source_file", "record_no", "_citation", "year",
         F.concat(a["LastName"], F.lit(" "), F.coalesce(a["Initials"], F.lit(""))).alias("author_name"))
-    per_record = named.distinct()
-    return per_record.groupBy("author_name").agg(
+    return named.groupBy("author_name").agg(
         F.count_distinct("_citation").alias("n_citations"),
         F.count_distinct("source_file", "record_no").alias("n_records"),
         F.min("year").alias("first_year"), F.max("year").alias("last_year"))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from citeframe.operators import authors, coauthors, indexing, projections, search, stats
+from citeframe.operators.records import drop_landing_copies
 from citeframe.sources.tables import read_table
 
 # Search bounds and sizes used when none are given, as in the original jobs.
@@ -96,8 +97,9 @@ def search_top_k(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFr
 def search_to_authors(spark: SparkSession, tables_dir: str, start: str = SEARCH_START,
                       end: str = SEARCH_END) -> DataFrame:
     """Citations found by a heading search, flattened to author rows."""
-    hits = search.search_hits(_citations(spark, tables_dir), _terms(spark, tables_dir), start, end)
-    return authors.author_table(hits)
+    citations = drop_landing_copies(_citations(spark, tables_dir))
+    hits = search.search_hits(citations, _terms(spark, tables_dir), start, end)
+    return authors.author_table(hits, collapse_copies=False)
 
 
 def citations_per_term_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeframe.functions.arrays import INLINE_MARKUP_RE
-from citeframe.operators.records import spread_for_cpu
+from citeframe.operators.records import drop_landing_copies, spread_for_cpu
 from citeframe.schemas import (
     CITATION_ROW_TAG, mini_citation_schema, numeric_leaf_paths, prune_schema, with_text_leaves,
 )
@@ -66,14 +66,15 @@ def parse_records(records: DataFrame, schema: T.StructType | None = None,
     Land the result (:func:`citeframe.sources.tables.land`) before filtering
     it: Catalyst would otherwise push the filter into the parse and evaluate
     the parser inside the predicate.
-    Parsing is a JVM expression evaluated in the scan tasks; landing copies
-    (identical rows) are collapsed afterwards by a distinct whose map-side
-    combine reduces even a very large group of copies before the shuffle.
-    No Python runs per row.
+    Landing copies (identical rows) are dropped before parsing without moving
+    rows; parsing is then a JVM expression evaluated in the scan tasks.  No
+    Python runs per row.
     """
     schema = schema or mini_citation_schema()
     text_schema = with_text_leaves(schema)
     parse_schema = T.StructType(list(text_schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+    if collapse_copies:
+        records = drop_landing_copies(records)
     rows = spread_for_cpu(records.select(*RECORD_COLUMNS, "xml"))
     element = F.regexp_replace(element_text(F.col("xml"), row_tag), INLINE_MARKUP_RE, "")
     parsed = rows.select(
@@ -91,9 +92,8 @@ def parse_records(records: DataFrame, schema: T.StructType | None = None,
     problem = F.when(ill_formed, F.lit(ILL_FORMED)).when(bad_value, F.lit(BAD_VALUE))
     out = parsed.select(*RECORD_COLUMNS, problem.alias("problem"),
                         F.when(~ill_formed, typed).alias("_citation"))
-    out = out.select(*RECORD_COLUMNS, "problem",
-                     *[F.col("_citation")[f.name].alias(f.name) for f in schema.fields])
-    return out.distinct() if collapse_copies else out
+    return out.select(*RECORD_COLUMNS, "problem",
+                      *[F.col("_citation")[f.name].alias(f.name) for f in schema.fields])
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -140,10 +140,10 @@ def well_formed_elements(records: DataFrame, row_tag: str = CITATION_ROW_TAG) ->
     well-formed record (landing copies collapsed), ready to be written as XML
     text for schema inference or re-reading."""
     probe_schema = f"_probe STRING, {_CORRUPT} STRING"
-    rows = spread_for_cpu(records.select("source_file", "record_no", "xml"))
+    rows = spread_for_cpu(drop_landing_copies(records).select("source_file", "record_no", "xml"))
     element = F.regexp_replace(element_text(F.col("xml"), row_tag), INLINE_MARKUP_RE, "")
     checked = rows.select("source_file", "record_no", element.alias("element")).withColumn(
         "_p", F.from_xml("element", probe_schema,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}))
     return checked.where((F.col("element") != "") & F.col(f"_p.{_CORRUPT}").isNull()) \
-        .select("source_file", "record_no", "element").distinct()
+        .select("source_file", "record_no", "element")
