@@ -2,7 +2,7 @@
 the JVM inside whole-stage code generation; none is a Python UDF."""
 
 from citeframe.functions.arrays import (
-    composite_id, flatten_field, join_values, lookup, str_cat, strip_markup,
+    array_size, composite_id, flatten_field, join_values, lookup, str_cat, strip_markup,
     strip_ws, to_ascii,
 )
 from citeframe.functions.dates import (
@@ -11,7 +11,7 @@ from citeframe.functions.dates import (
 )
 
 __all__ = [
-    "article_date", "best_publish_date", "composite_id", "flatten_field",
+    "array_size", "article_date", "best_publish_date", "composite_id", "flatten_field",
     "issue_date", "join_values", "lookup", "medline_date", "parse_timestamp",
     "publication_year", "str_cat", "strip_markup", "strip_ws", "to_ascii",
 ]

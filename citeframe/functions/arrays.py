@@ -49,6 +49,12 @@ def flatten_field(outer: Column, inner: str, leaf: str) -> Column:
                                     lambda e: e[leaf])))
 
 
+def array_size(values: Column) -> Column:
+    """Number of entries of an array; null for a null array in any session
+    (``size`` alone returns -1 for null when ANSI mode is off)."""
+    return F.when(values.isNotNull(), F.size(values))
+
+
 def composite_id(left: Column, right: Column, sep: str = "_") -> Column:
     """``left`` + sep + ``right`` as text; null when either part is null."""
     return F.concat(left.cast("string"), F.lit(sep), right.cast("string"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeframe.functions.arrays import flatten_field, join_values, strip_markup, to_ascii
+from citeframe.functions.arrays import array_size, flatten_field, join_values, strip_markup, to_ascii
 from citeframe.operators.records import drop_landing_copies
 
 _KEY = ("source_file", "record_no")
@@ -29,7 +29,7 @@ def explode_keep_null(citations: DataFrame) -> DataFrame:
         *_KEY,
         F.when(F.col("_pos").isNotNull(), F.col("_pos") + 1).cast("int").alias("list_index"),
         lst["_Owner"].alias("owner"),
-        F.size(lst["Keyword"]).cast("int").alias("n_keywords"))
+        array_size(lst["Keyword"]).cast("int").alias("n_keywords"))
 
 
 def keyword_positions(citations: DataFrame, extra=()) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeframe.functions.arrays import composite_id, flatten_field, join_values
+from citeframe.functions.arrays import array_size, composite_id, flatten_field, join_values
 from citeframe.functions.dates import (
     article_date, best_publish_date, issue_date, medline_date, parse_date, parse_timestamp,
     publication_year,
@@ -86,7 +86,7 @@ def array_path_project(citations: DataFrame) -> DataFrame:
 def filter_present(citations: DataFrame) -> DataFrame:
     """Records that have an author list, with their number of non-null authors."""
     authors = F.col("Article.AuthorList.Author")
-    n_authors = F.coalesce(F.size(F.filter(authors, lambda a: a.isNotNull())), F.lit(0))
+    n_authors = F.coalesce(array_size(F.filter(authors, lambda a: a.isNotNull())), F.lit(0))
     return per_record(citations.where(F.col("Article.AuthorList").isNotNull()),
                       _pmid().alias("pmid"), n_authors.cast("int").alias("n_authors"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeframe.functions.dates import MONTH_CODES, publication_year
-from citeframe.functions.arrays import lookup
+from citeframe.functions.arrays import array_size, lookup
 from citeframe.operators.authors import AUTHOR_COLUMNS
 from citeframe.operators.records import drop_landing_copies
 
@@ -24,7 +24,7 @@ def _issn():
 
 def _n_authors():
     authors = F.col("Article.AuthorList.Author")
-    counted = F.coalesce(F.size(F.filter(authors, lambda a: a.isNotNull())), F.lit(0))
+    counted = F.coalesce(array_size(F.filter(authors, lambda a: a.isNotNull())), F.lit(0))
     return F.when(F.col("Article.AuthorList").isNotNull(), counted).otherwise(F.lit(0))
 
 
