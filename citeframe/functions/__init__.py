@@ -7,11 +7,11 @@ from citeframe.functions.arrays import (
 )
 from citeframe.functions.dates import (
     article_date, best_publish_date, issue_date, medline_date, parse_timestamp,
-    publication_year,
+    publication_year, publication_year_text,
 )
 
 __all__ = [
     "array_size", "article_date", "best_publish_date", "composite_id", "flatten_field",
     "issue_date", "join_values", "lookup", "medline_date", "parse_timestamp",
-    "publication_year", "str_cat", "strip_markup", "strip_ws", "to_ascii",
+    "publication_year", "publication_year_text", "str_cat", "strip_markup", "strip_ws", "to_ascii",
 ]

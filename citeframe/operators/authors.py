@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeframe.functions.arrays import composite_id, flatten_field, join_values, str_cat
-from citeframe.functions.dates import best_publish_date, publication_year
+from citeframe.functions.dates import best_publish_date, publication_year_text
 from citeframe.operators.records import drop_landing_copies
 
 AUTHOR_COLUMNS = (
@@ -24,17 +24,20 @@ AUTHOR_COLUMNS = (
 _CITATION_COLUMNS = AUTHOR_COLUMNS[:9]
 
 
-def citation_columns() -> list[Column]:
-    """The nine per-citation columns of the author table, from a nested citation row."""
+def citation_columns(compat: bool = False) -> list[Column]:
+    """The nine per-citation columns of the author table, from a nested citation row.
+
+    ``compat=True`` reproduces the original dates and years literally (see
+    :mod:`citeframe.functions.dates`)."""
     article = F.col("Article")
     journal = article["Journal"]
     return [
-        publication_year(article).cast("string").alias("Year"),
+        publication_year_text(article, compat).alias("Year"),
         composite_id(F.col("PMID._VALUE"), F.col("PMID._Version")).alias("PMID"),
         composite_id(journal["ISSN"]["_IssnType"], journal["ISSN"]["_VALUE"]).alias("Journal_ISSN"),
         article["ArticleTitle"].alias("Article_Title"),
         journal["Title"].alias("Journal_Title"),
-        best_publish_date(article).alias("Journal_Publish_Date"),
+        best_publish_date(article, compat).alias("Journal_Publish_Date"),
         F.col("MedlineJournalInfo.Country").alias("Journal_Country"),
         join_values(F.col("MeshHeadingList.MeshHeading.DescriptorName._UI")).alias("Mesh_Headings"),
         join_values(flatten_field(F.col("KeywordList"), "Keyword", "_VALUE")).alias("Keywords"),
@@ -55,7 +58,7 @@ def author_columns(author: Column) -> list[Column]:
 
 
 def author_table(citations: DataFrame, keep_record_key: bool = False,
-                 collapse_copies: bool = True) -> DataFrame:
+                 collapse_copies: bool = True, compat: bool = False) -> DataFrame:
     """Flatten nested citations to the fifteen-column author table.
 
     Records without an ``AuthorList`` give nothing; otherwise there is one row
@@ -70,7 +73,7 @@ def author_table(citations: DataFrame, keep_record_key: bool = False,
     if collapse_copies:
         citations = drop_landing_copies(citations)
     per_record = citations.where(F.col("Article.AuthorList").isNotNull()).select(
-        "source_file", "record_no", *citation_columns(),
+        "source_file", "record_no", *citation_columns(compat),
         F.col("Article.AuthorList.Author").alias("_authors"))
     exploded = per_record.select(
         "source_file", "record_no", *_CITATION_COLUMNS,
