@@ -167,3 +167,44 @@ def test_xml_scan_job_has_one_row_per_record(spark, small_dir):
     recs = read_table(spark, small_dir, "citation_records")
     assert parsed.count() == recs.select("source_file", "record_no").distinct().count()
     assert {"problem", "PMID", "Article", "landed_at"} <= set(parsed.columns)
+
+
+def _write_files(records_rows, folder, compress):
+    by_file = {}
+    for r in sorted(records_rows, key=lambda r: (r.source_file, r.record_no)):
+        by_file.setdefault(r.source_file, []).append(r.xml)
+    for name, parts in by_file.items():
+        text = "".join(parts)
+        if compress:
+            with gzip.open(folder / name, "wt", encoding="utf-8") as fh:
+                fh.write(text)
+        else:
+            (folder / name.replace(".gz", "")).write_text(text, encoding="utf-8")
+    return by_file
+
+
+@pytest.mark.parametrize("compress", [True, False])
+def test_file_record_reader_round_trip(spark, small_dir, tmp_path, compress):
+    recs = read_table(spark, small_dir, "citation_records").select("source_file", "record_no", "xml").distinct()
+    rows = recs.collect()
+    folder = tmp_path / "files"
+    folder.mkdir()
+    _write_files(rows, folder, compress)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        cut = xml_files.read_xml_file_records(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = {(r.source_file.replace(".gz", ""), r.record_no): _python_parse(r.xml) for r in cut}
+    want = {(r.source_file.replace(".gz", ""), r.record_no): _python_parse(r.xml) for r in rows}
+    assert got == want
+
+
+def test_file_record_reader_confines_damage(spark, tmp_path):
+    text = HEADER + citation(1) + citation(2)[:80] + "\n" + citation(3) + FOOTER + HEADER + citation(4) + FOOTER
+    (tmp_path / "cit26u00009.xml").write_text(text, encoding="utf-8")
+    cut = xml_files.read_xml_file_records(spark, str(tmp_path / "cit26u00009.xml"))
+    p = land(xml_records.parse_records(cut), str(tmp_path / "p"))
+    got = sorted((r.record_no, r.problem, r.PMID._VALUE if r.PMID else None) for r in p.collect())
+    assert got == [(1, None, 1), (2, "ill_formed", None), (3, None, 3), (4, None, 4)]
