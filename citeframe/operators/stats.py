@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeframe.functions.dates import MONTH_CODES, publication_year
-from citeframe.functions.arrays import array_size, lookup
+from citeframe.functions.arrays import array_size, lookup, strip_ws
 from citeframe.operators.authors import AUTHOR_COLUMNS
-from citeframe.operators.records import drop_landing_copies
+from citeframe.operators.records import broadcast_if_small, drop_landing_copies
 
 _KEY = ("source_file", "record_no")
 def _issn():
@@ -51,6 +51,12 @@ def row_count(citations: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_author_rows"))
 
 
+# Relative standard deviation of the distinct-count sketch.  1% keeps every
+# journal's estimate well inside 5% of the exact count; small cardinalities are
+# counted almost exactly by the sketch's sparse mode.
+DISTINCT_RSD = 0.01
+
+
 def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Profile text columns: counts, distinct values, extremes and lengths.
 
@@ -80,6 +86,32 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
         "min_value", "max_value", "min_length", "max_length")
 
 
+def profile_columns_approx(df: DataFrame, columns: list[str] | None = None,
+                           rsd: float = DISTINCT_RSD) -> DataFrame:
+    """The same profile with distinct values estimated by HyperLogLog++.
+
+    One aggregation over the frame, no unpivot: every task reduces its rows to
+    a few counters and one sketch per column before the single, tiny shuffle,
+    so the cost is one scan however skewed the values are.
+    """
+    columns = list(columns or df.columns)
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("string")
+        aggs += [F.count(v).alias(f"n{i}"), F.count_if(v.isNull()).alias(f"z{i}"),
+                 F.approx_count_distinct(v, rsd).alias(f"d{i}"), F.min(v).alias(f"lo{i}"),
+                 F.max(v).alias(f"hi{i}"), F.min(F.length(v)).alias(f"ml{i}"),
+                 F.max(F.length(v)).alias(f"xl{i}")]
+    one = df.agg(*aggs)
+    rows = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("non_null"),
+        F.col(f"z{i}").cast("bigint").alias("nulls"), F.col(f"d{i}").cast("bigint").alias("distinct"),
+        F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"),
+        F.col(f"ml{i}").cast("int").alias("min_length"), F.col(f"xl{i}").cast("int").alias("max_length"))
+        for i, c in enumerate(columns)])
+    return one.select(F.inline(rows))
+
+
 def profile_author_table(authors: DataFrame) -> DataFrame:
     return profile_columns(authors, list(AUTHOR_COLUMNS))
 
@@ -125,10 +157,6 @@ def author_names(citations: DataFrame) -> DataFrame:
         F.concat(a["LastName"], F.lit(" "), F.coalesce(a["Initials"], F.lit(""))).alias("author_name"))
 
 
-# Relative standard deviation of the distinct-count sketch.  1% keeps every
-# journal's estimate well inside 5% of the exact count; small cardinalities are
-# counted almost exactly by the sketch's sparse mode.
-DISTINCT_RSD = 0.01
 
 
 def approx_distinct_authors(citations: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -203,3 +231,49 @@ def author_citation_counts(citations: DataFrame) -> DataFrame:
         F.count_distinct("_citation").alias("n_citations"),
         F.count_distinct("source_file", "record_no").alias("n_records"),
         F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+
+
+def heading_trends(citations: DataFrame, descriptors: DataFrame) -> DataFrame:
+    """Distinct citations (pmid, version) per heading and publication year, for
+    every heading found in the citations, with the vocabulary's preferred name.
+
+    The distinct count runs as two aggregations, so the heading present in most
+    citations is combined map-side; the vocabulary is broadcast only after its
+    size is checked.
+    """
+    uis = F.array_distinct(F.filter(F.col("MeshHeadingList.MeshHeading.DescriptorName._UI"),
+                                    lambda u: u.isNotNull()))
+    pairs = citations.select(
+        F.struct(F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"))
+        .alias("_citation"),
+        publication_year(F.col("Article")).alias("year"), F.explode(uis).alias("descriptor_ui")) \
+        .where(F.col("year").isNotNull())
+    counts = pairs.groupBy("descriptor_ui", "year").agg(
+        F.count_distinct("_citation").alias("n_citations"))
+    vocab = broadcast_if_small(descriptors.select(F.col("descriptor_ui").alias("_ui"), "descriptor_name"))
+    return counts.join(vocab, counts["descriptor_ui"] == vocab["_ui"], "left").select(
+        "descriptor_ui", "descriptor_name", F.col("year").cast("int").alias("year"), "n_citations")
+
+
+def affiliation_country(affiliation) -> F.Column:
+    """The country of an affiliation: its last comma-separated part, cut at the
+    first full stop (which drops a trailing ``. Electronic address: ...``) and
+    trimmed; null when nothing is left."""
+    last = F.element_at(F.split(affiliation, ","), -1)
+    country = strip_ws(F.regexp_replace(last, r"\..*$", ""))
+    return F.when(country != "", country)
+
+
+def affiliation_countries(citations: DataFrame) -> DataFrame:
+    """Per affiliation country: affiliation entries naming it and distinct
+    citations (pmid, version) with at least one such entry."""
+    authors = drop_landing_copies(citations).select(
+        F.struct(F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"))
+        .alias("_citation"), F.explode("Article.AuthorList.Author").alias("_a"))
+    entries = authors.where(F.col("_a").isNotNull()).select(
+        "_citation", F.explode("_a.AffiliationInfo").alias("_i")) \
+        .select("_citation", affiliation_country(F.col("_i.Affiliation")).alias("country")) \
+        .where(F.col("country").isNotNull())
+    return entries.groupBy("country").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_affiliations"),
+        F.count_distinct("_citation").alias("n_citations"))

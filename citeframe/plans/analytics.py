@@ -51,6 +51,15 @@ def author_citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.author_citation_counts(_citations(spark, tables_dir))
 
 
+def heading_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.heading_trends(_citations(spark, tables_dir),
+                                read_table(spark, tables_dir, "mesh_descriptors"))
+
+
+def affiliation_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.affiliation_countries(_citations(spark, tables_dir))
+
+
 def approx_distinct_authors_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.approx_distinct_authors(_citations(spark, tables_dir))
 

@@ -529,3 +529,29 @@ SELECT author_name, count(DISTINCT (pmid, version)) AS n_citations,
   count(DISTINCT (source_file, record_no)) AS n_records, min(year) AS first_year, max(year) AS last_year
 FROM a GROUP BY author_name
 """
+
+
+HEADING_TRENDS = f"""
+WITH pairs AS (
+  SELECT DISTINCT c.PMID._VALUE AS pmid, c.PMID._Version AS version, {pub_year('c.Article')} AS year,
+    u.h.DescriptorName._UI AS descriptor_ui
+  FROM citations c, unnest(c.MeshHeadingList.MeshHeading) AS u(h)
+  WHERE u.h.DescriptorName._UI IS NOT NULL)
+SELECT p.descriptor_ui, d.descriptor_name, CAST(p.year AS INTEGER) AS year,
+  count(DISTINCT (p.pmid, p.version)) AS n_citations
+FROM pairs p LEFT JOIN mesh_descriptors d ON p.descriptor_ui = d.descriptor_ui
+WHERE p.year IS NOT NULL
+GROUP BY p.descriptor_ui, d.descriptor_name, p.year
+"""
+
+AFFILIATION_COUNTRIES = """
+WITH rec AS (SELECT DISTINCT source_file, record_no, PMID, Article FROM citations),
+e AS (
+  SELECT r.PMID._VALUE AS pmid, r.PMID._Version AS version,
+    nullif(regexp_replace(regexp_replace(string_split(i.info.Affiliation, ',')[-1], '\\..*$', ''),
+                          '^\\s+|\\s+$', '', 'g'), '') AS country
+  FROM rec r, unnest(r.Article.AuthorList.Author) AS a(au), unnest(a.au.AffiliationInfo) AS i(info)
+  WHERE a.au IS NOT NULL)
+SELECT country, count(*) AS n_affiliations, count(DISTINCT (pmid, version)) AS n_citations
+FROM e WHERE country IS NOT NULL GROUP BY country
+"""

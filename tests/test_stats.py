@@ -86,3 +86,16 @@ def test_profile_handles_empty_and_null_columns(spark):
     got = {r.column_name: tuple(r)[1:] for r in stats.profile_columns(df).collect()}
     assert got["x"] == (4, 0, 3, "", "bb", 0, 2)
     assert got["y"] == (0, 4, 0, None, None, None, None)
+
+
+def test_approximate_profile_agrees_with_exact(spark, odd_dir):
+    from citeframe.operators.authors import AUTHOR_COLUMNS, author_table
+    table = author_table(read_table(spark, odd_dir, "citations"))
+    exact = {r.column_name: r for r in stats.profile_columns(table, list(AUTHOR_COLUMNS)).collect()}
+    approx = {r.column_name: r for r in stats.profile_columns_approx(table, list(AUTHOR_COLUMNS)).collect()}
+    assert set(exact) == set(approx)
+    for name, e in exact.items():
+        a = approx[name]
+        assert (a.non_null, a.nulls, a.min_value, a.max_value, a.min_length, a.max_length) == (
+            e.non_null, e.nulls, e.min_value, e.max_value, e.min_length, e.max_length)
+        assert abs(a.distinct - e.distinct) <= max(2, 0.05 * e.distinct)
