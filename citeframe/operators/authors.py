@@ -27,7 +27,7 @@ _CITATION_COLUMNS = AUTHOR_COLUMNS[:9]
 def citation_columns(compat: bool = False) -> list[Column]:
     """The nine per-citation columns of the author table, from a nested citation row.
 
-    ``compat=True`` reproduces the original dates and years literally (see
+    ``compat=True`` applies the legacy date and year conventions (see
     :mod:`citeframe.functions.dates`)."""
     article = F.col("Article")
     journal = article["Journal"]

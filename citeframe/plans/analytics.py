@@ -11,7 +11,8 @@ from citeframe.operators import authors, coauthors, indexing, projections, searc
 from citeframe.operators.records import drop_landing_copies
 from citeframe.sources.tables import read_table
 
-# Search bounds and sizes used when none are given, as in the original jobs.
+# Defaults: inclusive search bounds, the recent-search day and window, the top-k
+# size and the text-search year range.
 SEARCH_START, SEARCH_END = "2013", "2015"
 RECENT_AS_OF = dt.date(2026, 6, 30)
 RECENT_DAYS = 1095

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citeframe.operators import authors, keywords, projections
 from citeframe.sources.tables import read_table
 
-# Start year used when none is given, as in the original configuration.
+# Start year used when none is given.
 DEFAULT_START_YEAR = 2000
 
 

@@ -1,10 +1,10 @@
 """Read paged results from URLs in parallel: one input partition per group of
 offsets, one row per page.
 
-The original job fetched pages one after another on the driver and kept only
-the last file it wrote.  Here each offset is fetched exactly once, by an
-executor, and the raw pages are landed as a table before anything parses them,
-so that later steps never trigger a second fetch.  The URL template names the
+A loop on the driver that fetches pages one after another holds every page in
+one process and fetches again whenever its result is reused.  Here each offset
+is fetched exactly once, by an executor, and the raw pages are landed as a table
+before anything parses them, so that later steps never trigger a second fetch.  The URL template names the
 offset as ``{offset}`` (for example ``https://host/v1/trials?size=50&from={offset}``
 or ``file:///data/pages/page-{offset}.json``).  A page that does not exist
 (file not found, HTTP 404) gives no row.  ``max_partitions`` caps how many
