@@ -81,6 +81,14 @@ def merge_updates(baseline: DataFrame, updates: DataFrame, collapse_copies: bool
         "pmid", "version", "origin", "source_file", "record_no", "article_title")
 
 
+def current_summary(merged: DataFrame) -> DataFrame:
+    """(pmid, version, origin, source_file, record_no, article_title without
+    markup) of a merged table written by :func:`merged_table`."""
+    return merged.select(
+        F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"), "origin",
+        *_KEY, strip_markup(F.col("Article.ArticleTitle")).alias("article_title"))
+
+
 def merged_table(baseline: DataFrame, updates: DataFrame, collapse_copies: bool = True,
                  row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The merged citation table holding every field of each current record,
