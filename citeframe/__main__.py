@@ -51,6 +51,7 @@ JOBS["convert_shards"] = exports.convert_update_shards
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="citeframe", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder with one Parquet dataset per table")

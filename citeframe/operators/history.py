@@ -32,6 +32,7 @@ def union_by_name(baseline: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def union_summary(stacked: DataFrame) -> DataFrame:
+    """Ids, title, languages and grant numbers of stacked citation rows."""
     return stacked.select(
         *_KEY, F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"),
         F.col("Article.ArticleTitle").alias("article_title"),

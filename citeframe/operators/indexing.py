@@ -63,6 +63,7 @@ def citation_texts(citations: DataFrame) -> DataFrame:
 
 
 def is_held_out(pmid: Column) -> Column:
+    """True for citations in the held-out evaluation bucket (by pmid hash)."""
     return F.pmod(F.xxhash64(pmid), F.lit(HOLDOUT_BUCKETS)) == 0
 
 

@@ -108,10 +108,12 @@ def composite_ids(citations: DataFrame) -> DataFrame:
 
 
 def article_dates(citations: DataFrame) -> DataFrame:
+    """Each record's electronic article date as ``yyyy-MM-dd`` text."""
     return per_record(citations, article_date(F.col("Article.ArticleDate")).alias("article_date"))
 
 
 def issue_dates(citations: DataFrame) -> DataFrame:
+    """Each record's issue date (year, month or season, day) as ``yyyy-MM-dd`` text."""
     return per_record(citations, issue_date(_pub_date()).alias("pub_date"))
 
 
@@ -123,11 +125,13 @@ def medline_dates(citations: DataFrame) -> DataFrame:
 
 
 def best_dates(citations: DataFrame) -> DataFrame:
+    """Each record's best publication date: article date, else issue date, else free-text date."""
     return per_record(citations, _pmid().alias("pmid"),
                       best_publish_date(_article()).alias("publish_date"))
 
 
 def publication_years(citations: DataFrame) -> DataFrame:
+    """Each record's publication year as an integer (null when none)."""
     return per_record(citations, _pmid().alias("pmid"), publication_year(_article()).alias("year"))
 
 

@@ -113,6 +113,7 @@ def profile_columns_approx(df: DataFrame, columns: list[str] | None = None,
 
 
 def profile_author_table(authors: DataFrame) -> DataFrame:
+    """Profile the fifteen columns of the author table."""
     return profile_columns(authors, list(AUTHOR_COLUMNS))
 
 

@@ -29,77 +29,94 @@ def _terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest publication year, and record count, of each baseline file."""
     return stats.year_range(_citations(spark, tables_dir))
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows as stored, distinct records and author-table rows: the reader comparison check."""
     return stats.row_count(_citations(spark, tables_dir))
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts, distinct values, extremes and lengths of every author-table column."""
     return stats.profile_author_table(authors.author_table(_citations(spark, tables_dir)))
 
 
 def lookup_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each issue-month text with its two-digit month code and the records holding it."""
     return stats.month_lookup(_citations(spark, tables_dir))
 
 
 def journal_author_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per journal: citations, records, author rows and title, over a skewed journal distribution."""
     return stats.journal_author_counts(_citations(spark, tables_dir))
 
 
 def author_citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author name: distinct citations and records, first and last year."""
     return stats.author_citation_counts(_citations(spark, tables_dir))
 
 
 def heading_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct citations per heading and publication year, with the heading's preferred name."""
     return stats.heading_trends(_citations(spark, tables_dir),
                                 read_table(spark, tables_dir, "mesh_descriptors"))
 
 
 def affiliation_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Affiliation entries and distinct citations per affiliation country."""
     return stats.affiliation_countries(_citations(spark, tables_dir))
 
 
 def approx_distinct_authors_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct author names per journal (HyperLogLog++, 1% relative error)."""
     return stats.approx_distinct_authors(_citations(spark, tables_dir))
 
 
 def approx_top_headings(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` headings found in the most records, with their record counts."""
     return stats.top_headings(_citations(spark, tables_dir), k)
 
 
 def approx_year_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deciles and quartiles of publication year per journal from a percentile sketch."""
     return stats.year_quantiles(_citations(spark, tables_dir))
 
 
 def coauthor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of author names linked by appearing in one record."""
     return coauthors.coauthor_components(_citations(spark, tables_dir))
 
 
 def mesh_indexing_model(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Train the heading ranker and suggest ``k`` headings for every held-out citation."""
     return indexing.mesh_indexing(_citations(spark, tables_dir),
                                   read_table(spark, tables_dir, "mesh_descriptors"), k)
 
 
 def mesh_search(spark: SparkSession, tables_dir: str, start: str = SEARCH_START,
                 end: str = SEARCH_END) -> DataFrame:
+    """Citations carrying any listed heading term, dated within the bounds, with matched-term counts."""
     return search.mesh_search(_citations(spark, tables_dir), _terms(spark, tables_dir), start, end)
 
 
 def mesh_search_count(spark: SparkSession, tables_dir: str, start: str = SEARCH_START,
                       end: str = SEARCH_END) -> DataFrame:
+    """Number of citations the heading search finds."""
     return search.mesh_search_count(_citations(spark, tables_dir), _terms(spark, tables_dir),
                                     start, end)
 
 
 def search_recent(spark: SparkSession, tables_dir: str, as_of: dt.date = RECENT_AS_OF,
                   n_days: int = RECENT_DAYS) -> DataFrame:
+    """Heading search limited to the ``n_days`` up to and including ``as_of``."""
     return search.search_recent(_citations(spark, tables_dir), _terms(spark, tables_dir),
                                 as_of, n_days)
 
 
 def search_top_k(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best heading-search citations by matched terms, then pmid and version."""
     return search.search_top_k(_citations(spark, tables_dir), _terms(spark, tables_dir),
                                SEARCH_START, SEARCH_END, k)
 
@@ -113,16 +130,19 @@ def search_to_authors(spark: SparkSession, tables_dir: str, start: str = SEARCH_
 
 
 def citations_per_term_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct citations per listed term and publication year: each term's yearly trend."""
     return search.citations_per_term_year(_citations(spark, tables_dir), _terms(spark, tables_dir))
 
 
 def mesh_heading_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each heading id resolved to the vocabulary's preferred name and tree position."""
     return search.mesh_heading_names(_citations(spark, tables_dir),
                                      read_table(spark, tables_dir, "mesh_descriptors"))
 
 
 def text_search(spark: SparkSession, tables_dir: str, words: Sequence[str],
                 years: tuple[int, int] = TEXT_SEARCH_YEARS) -> DataFrame:
+    """Records holding every word in title, abstract, keywords or heading names, within the years."""
     return search.text_search(_citations(spark, tables_dir), words, years[0], years[1])
 
 

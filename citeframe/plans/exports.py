@@ -82,6 +82,7 @@ def convert_shards(spark: SparkSession, records: DataFrame, out_dir: str) -> Dat
 
 
 def convert_update_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert every update file of the records table to its own CSV folder, resuming after a stop."""
     return convert_shards(spark, read_table(spark, tables_dir, "citation_records"),
                           out_dir or run_dir(spark, "convert_shards"))
 

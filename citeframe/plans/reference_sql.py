@@ -29,12 +29,14 @@ def _day(x: str) -> str:
 
 
 def article_date(ad: str) -> str:
+    """SQL for an article date from its struct expression ``ad``."""
     return (f"CASE WHEN {ad}.\"Year\" IS NULL THEN NULL ELSE CAST({ad}.\"Year\" AS VARCHAR) || '-' || "
             f"CASE WHEN {ad}.\"Month\" BETWEEN 1 AND 12 THEN lpad(CAST({ad}.\"Month\" AS VARCHAR), 2, '0') "
             f"ELSE '01' END || '-' || {_day(f'{ad}.\"Day\"')} END")
 
 
 def pub_date(pd: str) -> str:
+    """SQL for an issue date from its struct expression ``pd``."""
     m = f'{pd}."Month"'
     numeric = (f"CASE WHEN regexp_full_match({m}, '[0-9]{{1,2}}') AND TRY_CAST({m} AS INTEGER) BETWEEN 1 AND 12 "
                f"THEN lpad(CAST(TRY_CAST({m} AS INTEGER) AS VARCHAR), 2, '0') END")
@@ -44,6 +46,7 @@ def pub_date(pd: str) -> str:
 
 
 def medline_date(t: str) -> str:
+    """SQL for the start date of a free-text date expression ``t``."""
     y = f"regexp_extract({t}, '(\\d\\d\\d\\d)', 1)"
     w = f"regexp_extract({t}, '.... (\\w+)', 1)"
     d = f"regexp_extract({t}, '.... ... (\\d\\d)', 1)"
@@ -52,11 +55,13 @@ def medline_date(t: str) -> str:
 
 
 def best_date(a: str) -> str:
+    """SQL for the best publication date of an Article expression ``a``."""
     pd = f"{a}.Journal.JournalIssue.PubDate"
     return f"coalesce({article_date(f'{a}.ArticleDate')}, {pub_date(pd)}, {medline_date(f'{pd}.MedlineDate')})"
 
 
 def pub_year(a: str) -> str:
+    """SQL for the publication year of an Article expression ``a``."""
     pd = f"{a}.Journal.JournalIssue.PubDate"
     return (f"coalesce(TRY_CAST({a}.ArticleDate.\"Year\" AS INTEGER), TRY_CAST({pd}.\"Year\" AS INTEGER), "
             f"TRY_CAST(nullif(regexp_extract({pd}.MedlineDate, '(\\d\\d\\d\\d)', 1), '') AS INTEGER))")

@@ -20,6 +20,7 @@ from citeframe.streaming.sources import (
 
 def citation_stream_to_authors(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
+    """Stream the raw records into an author table kept current and restartable."""
     out = out_dir or run_dir(spark, "citation_stream_to_authors")
     stream = read_parquet_stream(spark, table_path(tables_dir, "citation_records"),
                                  CITATION_RECORD_SCHEMA)
@@ -29,6 +30,7 @@ def citation_stream_to_authors(spark: SparkSession, tables_dir: str,
 
 def records_landed_per_day(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
+    """Stream the raw records into per-day counts of first landings of records and files."""
     out = out_dir or run_dir(spark, "records_landed_per_day")
     stream = read_parquet_stream(spark, table_path(tables_dir, "citation_records"),
                                  CITATION_RECORD_SCHEMA)
@@ -39,6 +41,7 @@ def records_landed_per_day(spark: SparkSession, tables_dir: str,
 
 def trial_pages_stream(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
+    """Stream fetched trial pages into a trials table, replacing a page on a newer fetch."""
     out = out_dir or run_dir(spark, "trial_pages_stream")
     stream = read_parquet_stream(spark, table_path(tables_dir, "trial_pages"), TRIAL_PAGE_SCHEMA)
     trials.start_trial_stream(stream, out).awaitTermination()

@@ -111,10 +111,12 @@ def parse_ddl(ddl: str) -> T.StructType:
 
 
 def mini_citation_schema() -> T.StructType:
+    """The pinned mini citation schema as a StructType."""
     return parse_ddl(MINI_CITATION_DDL)
 
 
 def simple_citation_schema() -> T.StructType:
+    """The pinned simple citation schema as a StructType."""
     return parse_ddl(SIMPLE_CITATION_DDL)
 
 

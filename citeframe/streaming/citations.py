@@ -80,6 +80,7 @@ def start_landing_counts(records: DataFrame, out_dir: str,
 
 
 def read_landing_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The per-day landing counts kept by :func:`start_landing_counts`."""
     recs = spark.read.parquet(f"{out_dir}/records_per_day").withColumnRenamed("n", "n_records")
     files = spark.read.parquet(f"{out_dir}/files_per_day").withColumnRenamed("n", "n_files")
     return recs.join(files, "day", "full").select(

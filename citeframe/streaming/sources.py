@@ -22,6 +22,7 @@ def stream_path(path: str) -> str:
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over a folder, a glob or one landed file."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -33,6 +33,7 @@ def _existing_versions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_trial_stream(pages: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start the upsert stream; state and progress live under ``out_dir``."""
     checkpoint_dir(pages.sparkSession)
     versions_path, table_path = f"{out_dir}/page_versions", f"{out_dir}/trials"
 
@@ -68,6 +69,7 @@ def start_trial_stream(pages: DataFrame, out_dir: str, available_now: bool = Tru
 
 
 def read_trial_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The trials table kept by :func:`start_trial_stream`."""
     try:
         table = spark.read.schema(TRIALS_SCHEMA).parquet(f"{out_dir}/trials")
     except AnalysisException:
