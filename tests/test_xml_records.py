@@ -107,8 +107,9 @@ def _python_parse(xml: str):
     return (int(pmid.text), int(pmid.get("Version")), title.text if title is not None else None)
 
 
-def test_parse_matches_standard_library(spark, small_dir, tmp_path):
-    recs = read_table(spark, small_dir, "citation_records")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_parse_matches_standard_library(spark, data_root, tmp_path, folder):
+    recs = read_table(spark, f"{data_root}/{folder}", "citation_records")
     expected = {}
     for r in recs.collect():
         expected[(r.source_file, r.record_no)] = _python_parse(r.xml)
