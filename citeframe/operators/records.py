@@ -63,15 +63,22 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     return F.broadcast(df) if n <= row_limit else df
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
+def needs_spread(df: DataFrame) -> bool:
+    """True when ``df`` (ideally a plain scan) has fewer partitions than the
+    cluster has cores.  Ask before adding joins: on a plan with broadcasts,
+    adaptive execution would run those stages just to count partitions."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_for_cpu(df: DataFrame, spread: bool | None = None) -> DataFrame:
     """Spread rows over all cores before a CPU-heavy step (XML or JSON parsing).
 
     A landed table can arrive as a few large files, each one scan task.  When
-    the frame has fewer partitions than the cluster has cores, its rows are
-    dealt round-robin to one partition per core, so the parse runs everywhere;
-    on a large input (many more splits than cores) nothing changes.
+    the input has fewer partitions than the cluster has cores (``spread``,
+    by default :func:`needs_spread` of ``df``), its rows are dealt round-robin
+    to one partition per core, so the parse runs everywhere; on a large input
+    (many more splits than cores) nothing changes.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if spread if spread is not None else needs_spread(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeframe.functions.arrays import INLINE_MARKUP_RE
-from citeframe.operators.records import drop_landing_copies, spread_for_cpu
+from citeframe.operators.records import drop_landing_copies, needs_spread, spread_for_cpu
 from citeframe.schemas import (
     CITATION_ROW_TAG, mini_citation_schema, numeric_leaf_paths, prune_schema, with_text_leaves,
 )
@@ -73,9 +73,10 @@ def parse_records(records: DataFrame, schema: T.StructType | None = None,
     schema = schema or mini_citation_schema()
     text_schema = with_text_leaves(schema)
     parse_schema = T.StructType(list(text_schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+    spread = needs_spread(records)
     if collapse_copies:
         records = drop_landing_copies(records)
-    rows = spread_for_cpu(records.select(*RECORD_COLUMNS, "xml"))
+    rows = spread_for_cpu(records.select(*RECORD_COLUMNS, "xml"), spread)
     element = F.regexp_replace(element_text(F.col("xml"), row_tag), INLINE_MARKUP_RE, "")
     parsed = rows.select(
         *RECORD_COLUMNS, element.alias("_element")).select(
@@ -140,7 +141,8 @@ def well_formed_elements(records: DataFrame, row_tag: str = CITATION_ROW_TAG) ->
     well-formed record (landing copies collapsed), ready to be written as XML
     text for schema inference or re-reading."""
     probe_schema = f"_probe STRING, {_CORRUPT} STRING"
-    rows = spread_for_cpu(drop_landing_copies(records).select("source_file", "record_no", "xml"))
+    rows = spread_for_cpu(drop_landing_copies(records).select("source_file", "record_no", "xml"),
+                          needs_spread(records))
     element = F.regexp_replace(element_text(F.col("xml"), row_tag), INLINE_MARKUP_RE, "")
     checked = rows.select("source_file", "record_no", element.alias("element")).withColumn(
         "_p", F.from_xml("element", probe_schema,
