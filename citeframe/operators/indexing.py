@@ -6,15 +6,19 @@ that already carry headings:
 * candidates: every heading whose preferred name occurs as a run of words in
   the title or the abstract (word n-grams of the text equi-joined with the
   vocabulary's normalized names, so the work is linear in the text and no
-  pairs are enumerated), plus the ``k`` headings most often assigned in the
-  training citations;
+  pairs are enumerated), plus the ``k`` headings most often assigned;
 * features per (citation, candidate): name found in the title, name found in
   the abstract, and the log frequency of the heading among training citations;
 * model: logistic regression predicting whether the heading is assigned; the
   ``k`` candidates with the highest probability are suggested.
 
-Citations are split into training and held-out sets by a hash of the pmid,
-so all records of a citation fall on the same side.
+Every record gets suggestions.  Citations without headings (the ones to index)
+are scored by a model trained on all citations with headings.  Citations with
+headings are scored out of fold: they are dealt to ``FOLDS`` folds by a hash of
+the pmid (so all records of a citation share a fold), and each fold is scored
+by a model trained on the other folds, with heading frequencies that exclude
+its own fold.  Comparing those suggestions with the headings the citations
+carry measures accuracy on citations the model has not seen.
 """
 
 from __future__ import annotations
@@ -29,8 +33,8 @@ from pyspark.sql import functions as F
 
 from citeframe.operators.records import broadcast_if_small, drop_landing_copies
 
-# One citation in this many is held out for evaluation.
-HOLDOUT_BUCKETS = 5
+# Citations with headings are dealt to this many folds for out-of-fold scoring.
+FOLDS = 5
 FEATURES = ("in_title", "in_abstract", "log_frequency")
 _KEY = ("source_file", "record_no")
 
@@ -62,9 +66,9 @@ def citation_texts(citations: DataFrame) -> DataFrame:
         F.coalesce(uis, F.array().cast("array<string>")).alias("headings"))
 
 
-def is_held_out(pmid: Column) -> Column:
-    """True for citations in the held-out evaluation bucket (by pmid hash)."""
-    return F.pmod(F.xxhash64(pmid), F.lit(HOLDOUT_BUCKETS)) == 0
+def fold_of(pmid: Column, folds: int = FOLDS) -> Column:
+    """The evaluation fold of a citation, from a hash of its pmid."""
+    return F.pmod(F.xxhash64(pmid), F.lit(folds)).cast("int")
 
 
 def vocabulary_names(descriptors: DataFrame) -> DataFrame:
@@ -89,46 +93,68 @@ def candidates(texts: DataFrame, names: DataFrame, max_words: int, popular: list
             F.coalesce(F.max("in_abstract"), F.lit(0.0)).alias("in_abstract"))
 
 
-def mesh_indexing(citations: DataFrame, descriptors: DataFrame, k: int = 5) -> DataFrame:
-    """Train on citations with headings outside the held-out bucket and suggest
-    ``k`` headings for every held-out record that has headings, marking the
-    suggestions the record actually carries."""
-    texts = citation_texts(citations).where(F.size("headings") > 0)
-    train_texts = texts.where(~is_held_out(F.col("pmid")))
-    held_texts = texts.where(is_held_out(F.col("pmid")))
-
-    n_train = train_texts.count()
-    frequency = train_texts.select(F.explode("headings").alias("descriptor_ui")) \
-        .groupBy("descriptor_ui").agg(F.count(F.lit(1)).alias("_n"))
-    popular = [r.descriptor_ui for r in frequency.orderBy(F.desc("_n"), "descriptor_ui").limit(k).collect()]
-    log_freq = broadcast_if_small(frequency.select(
-        "descriptor_ui", F.log((F.col("_n") + 1) / F.lit(n_train + 1)).alias("log_frequency")))
-    unseen = math.log(1.0 / (n_train + 1))
+def mesh_indexing(citations: DataFrame, descriptors: DataFrame, k: int = 5,
+                  folds: int = FOLDS) -> DataFrame:
+    """``k`` suggested headings for every citation record.
+
+    Records with headings are scored out of fold and marked with whether each
+    suggestion is among their headings; records without headings are scored by
+    a model trained on all records with headings (``is_assigned`` is null).
+    """
+    texts = citation_texts(citations).withColumn(
+        "fold", F.when(F.size("headings") > 0, fold_of(F.col("pmid"), folds)))
+    labelled = texts.where(F.col("fold").isNotNull())
+
+    # Heading counts per fold; a row's frequency feature leaves out its own fold
+    # (fold -1, for records without headings, uses every labelled citation).
+    per_fold = labelled.select("fold", F.explode("headings").alias("descriptor_ui")) \
+        .groupBy("descriptor_ui", "fold").agg(F.count(F.lit(1)).alias("_n"))
+    docs = labelled.groupBy("fold").agg(F.count(F.lit(1)).alias("_docs"))
+    n_all = labelled.count()
+    totals = per_fold.groupBy("descriptor_ui").agg(F.sum("_n").alias("_total"))
+    popular = [r.descriptor_ui for r in totals.orderBy(F.desc("_total"), "descriptor_ui").limit(k).collect()]
+    out_of_fold = totals.join(per_fold, "descriptor_ui", "left").join(docs, "fold", "left") \
+        .select("descriptor_ui", "fold", (F.col("_total") - F.col("_n")).alias("_n_out"),
+                (F.lit(n_all) - F.col("_docs")).alias("_docs_out"))
+    everything = totals.select("descriptor_ui", F.lit(-1).alias("fold"), F.col("_total").alias("_n_out"),
+                               F.lit(n_all).alias("_docs_out"))
+    log_freq = out_of_fold.unionByName(everything).select(
+        "descriptor_ui", "fold",
+        F.log((F.col("_n_out") + 1) / (F.col("_docs_out") + 1)).alias("log_frequency"))
+    unseen = math.log(1.0 / (n_all + 1))
 
     names = vocabulary_names(descriptors)
     max_words = names.select(F.max(F.size(F.split("name_key", " ")))).first()[0] or 1
     names = broadcast_if_small(names)
 
-    def featured(part: DataFrame) -> DataFrame:
-        cands = candidates(part, names, max_words, popular)
-        return cands.join(log_freq, "descriptor_ui", "left") \
-            .fillna({"log_frequency": unseen}) \
-            .join(part.select(*_KEY, "pmid", "headings"), list(_KEY))
-
+    cands = candidates(texts, names, max_words, popular)
+    featured = cands.join(texts.select(*_KEY, "pmid", "headings", F.coalesce("fold", F.lit(-1)).alias("fold")),
+                          list(_KEY)) \
+        .join(broadcast_if_small(log_freq), ["descriptor_ui", "fold"], "left") \
+        .fillna({"log_frequency": unseen})
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    train = assembler.transform(featured(train_texts)).withColumn(
-        "label", F.array_contains("headings", F.col("descriptor_ui")).cast("double"))
-    model = LogisticRegression(maxIter=50, regParam=0.0).fit(train)
+    featured = assembler.transform(featured).withColumn(
+        "label", F.array_contains("headings", F.col("descriptor_ui")).cast("double")).checkpoint()
+
+    def fit(train: DataFrame):
+        return LogisticRegression(maxIter=20, regParam=0.0).fit(train)
+
+    scored = [fit(featured.where((F.col("fold") >= 0) & (F.col("fold") != f)))
+              .transform(featured.where(F.col("fold") == f)) for f in range(folds)]
+    scored.append(fit(featured.where(F.col("fold") >= 0)).transform(featured.where(F.col("fold") == -1)))
+    all_scored = scored[0]
+    for part in scored[1:]:
+        all_scored = all_scored.unionByName(part)
+    all_scored = all_scored.withColumn("score", vector_to_array("probability")[1])
 
-    scored = model.transform(assembler.transform(featured(held_texts))) \
-        .withColumn("score", vector_to_array("probability")[1])
-    top = scored.groupBy(*_KEY, "pmid", "headings").agg(
+    top = all_scored.groupBy(*_KEY, "pmid", "headings", "fold").agg(
         F.slice(F.array_sort(F.collect_list(F.struct(
             (-F.col("score")).alias("neg"), "descriptor_ui", "score"))), 1, k).alias("_top"))
-    out = top.select(*_KEY, "pmid", "headings", F.posexplode("_top").alias("_r", "_s")).select(
+    out = top.select(*_KEY, "pmid", "headings", "fold", F.posexplode("_top").alias("_r", "_s")).select(
         *_KEY, "pmid", (F.col("_r") + 1).cast("int").alias("rank"),
         F.col("_s.descriptor_ui").alias("descriptor_ui"), F.col("_s.score").alias("score"),
-        F.array_contains("headings", F.col("_s.descriptor_ui")).alias("is_assigned"))
+        F.when(F.col("fold") >= 0, F.array_contains("headings", F.col("_s.descriptor_ui")))
+        .alias("is_assigned"))
     vocab = broadcast_if_small(descriptors.select(F.col("descriptor_ui").alias("_ui"), "descriptor_name"))
     return out.join(vocab, out["descriptor_ui"] == vocab["_ui"], "left").select(
         *_KEY, "pmid", "rank", "descriptor_ui", "descriptor_name", "score", "is_assigned")
