@@ -16,6 +16,8 @@ from citeframe.functions.arrays import array_size, flatten_field, join_values, s
 from citeframe.operators.records import drop_landing_copies
 
 _KEY = ("source_file", "record_no")
+
+
 def _pmid():
     return F.col("PMID._VALUE")
 
@@ -32,9 +34,10 @@ def explode_keep_null(citations: DataFrame) -> DataFrame:
         array_size(lst["Keyword"]).cast("int").alias("n_keywords"))
 
 
-def keyword_positions(citations: DataFrame, extra=()) -> DataFrame:
+def keyword_positions(citations: DataFrame, extra: tuple = ()) -> DataFrame:
     """One row per non-null keyword element of a non-null keyword list, with its
-    1-based list and keyword positions (null entries counted)."""
+    1-based list and keyword positions (null entries counted).  ``extra``
+    columns (expressions over the citation row) are carried along."""
     records = drop_landing_copies(citations).select(*_KEY, *extra, F.col("KeywordList").alias("_lists"))
     extra_names = [f for f in records.columns if f not in (*_KEY, "_lists")]
     lists = records.select(*_KEY, *extra_names, F.posexplode("_lists").alias("_li", "_list")) \

@@ -18,6 +18,8 @@ from citeframe.functions.dates import (
 from citeframe.operators.records import broadcast_if_small, drop_landing_copies
 
 _KEY = ("source_file", "record_no")
+
+
 def _pmid():
     return F.col("PMID._VALUE")
 

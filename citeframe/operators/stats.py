@@ -18,6 +18,8 @@ from citeframe.operators.authors import AUTHOR_COLUMNS
 from citeframe.operators.records import broadcast_if_small, drop_landing_copies
 
 _KEY = ("source_file", "record_no")
+
+
 def _issn():
     return F.col("Article.Journal.ISSN._VALUE")
 
@@ -158,8 +160,6 @@ def author_names(citations: DataFrame) -> DataFrame:
         F.concat(a["LastName"], F.lit(" "), F.coalesce(a["Initials"], F.lit(""))).alias("author_name"))
 
 
-
-
 def approx_distinct_authors(citations: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct author names per journal with a HyperLogLog++ sketch.
 
