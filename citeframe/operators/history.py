@@ -2,8 +2,9 @@
 
 Baseline citations are the parsed baseline files (simple schema), in which a
 file landed twice gives copies; updates are parsed update records (mini
-schema), one row per record as the record parser returns them.  A citation is a (pmid, version) pair.
-Records of one citation are ordered baseline before update, then by
+schema), one row per record as the record parser returns them.  A citation is
+a (pmid, version) pair.  Records of one citation are ordered baseline before
+update, then by
 ``source_file`` (files are numbered in time order), then by ``record_no``; the
 last one is current.
 """

@@ -209,3 +209,11 @@ def test_file_record_reader_confines_damage(spark, tmp_path):
     p = land(xml_records.parse_records(cut), str(tmp_path / "p"))
     got = sorted((r.record_no, r.problem, r.PMID._VALUE if r.PMID else None) for r in p.collect())
     assert got == [(1, None, 1), (2, "ill_formed", None), (3, None, 3), (4, None, 4)]
+
+
+def test_whole_file_reader_stops_on_a_damaged_file(spark, tmp_path):
+    # A record cut off mid-element, made up for the test.
+    (tmp_path / "cit26n00003.xml").write_text(HEADER + citation(1) + citation(2)[:70] + citation(3) + FOOTER,
+                                              encoding="utf-8")
+    with pytest.raises(Exception):
+        xml_files.read_xml_files(spark, str(tmp_path / "cit26n00003.xml")).collect()
