@@ -34,7 +34,7 @@ JOBS = {
             "approx_distinct_authors_by_journal", "approx_top_headings", "approx_year_quantiles",
             "coauthor_components", "mesh_indexing_model", "mesh_search", "mesh_search_count",
             "search_recent", "search_top_k", "search_to_authors", "citations_per_term_year",
-            "mesh_heading_names")),
+            "mesh_heading_names", "term_evidence")),
         (xml_reports, (
             "xml_scan", "citations_from_xml", "xml_record_quarantine", "xml_scan_shards",
             "xml_scan_pruned", "xml_infer_schema", "keywords_by_article", "union_by_name",

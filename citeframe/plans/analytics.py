@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeframe.operators import authors, coauthors, indexing, projections, search, stats
+from citeframe.operators import authors, coauthors, evidence, indexing, projections, search, stats
 from citeframe.operators.records import drop_landing_copies
+from citeframe.plans.trial_reports import trials_table
 from citeframe.sources.tables import read_table
 
 # Defaults: inclusive search bounds, the recent-search day and window, the top-k
@@ -69,6 +70,13 @@ def affiliation_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.affiliation_countries(_citations(spark, tables_dir))
 
 
+def term_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed term: distinct citations with it as a heading and distinct
+    trials with it as an intervention."""
+    return evidence.term_evidence(_citations(spark, tables_dir), trials_table(spark, tables_dir),
+                                  read_table(spark, tables_dir, "search_terms"))
+
+
 def approx_distinct_authors_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct author names per journal (HyperLogLog++, 1% relative error)."""
     return stats.approx_distinct_authors(_citations(spark, tables_dir))

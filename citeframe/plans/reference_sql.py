@@ -560,3 +560,29 @@ e AS (
 SELECT country, count(*) AS n_affiliations, count(DISTINCT (pmid, version)) AS n_citations
 FROM e WHERE country IS NOT NULL GROUP BY country
 """
+
+
+TERM_EVIDENCE = f"""
+WITH listed AS (
+  SELECT upper(regexp_replace(term, '^\\s+|\\s+$', '', 'g')) AS term, term_kind FROM search_terms),
+kinds AS (SELECT term, list_sort(list(DISTINCT term_kind)) AS term_kinds FROM listed WHERE term <> '' GROUP BY term),
+keys AS (
+  SELECT PMID._VALUE AS pmid, PMID._Version AS version,
+    unnest([lower(h.DescriptorName._UI), lower(h.DescriptorName._VALUE)]) AS match_key
+  FROM citations, unnest(MeshHeadingList.MeshHeading) AS u(h)
+  WHERE PMID._VALUE IS NOT NULL AND PMID._Version IS NOT NULL),
+cit AS (
+  SELECT k.term, count(DISTINCT (keys.pmid, keys.version)) AS n_citations
+  FROM keys JOIN kinds k ON keys.match_key = lower(k.term) GROUP BY k.term),
+t AS ({TRIALS_TABLE}),
+names AS (
+  SELECT upper(regexp_replace(nct_id, '^\\s+|\\s+$', '', 'g')) AS trial,
+    lower(regexp_replace(u.name, '^\\s+|\\s+$', '', 'g')) AS match_key
+  FROM t, unnest(t.intervention_names) AS u(name) WHERE t.nct_id IS NOT NULL),
+tri AS (
+  SELECT k.term, count(DISTINCT names.trial) AS n_trials
+  FROM names JOIN kinds k ON names.match_key = lower(k.term) GROUP BY k.term)
+SELECT kinds.term, kinds.term_kinds, coalesce(cit.n_citations, 0) AS n_citations,
+  coalesce(tri.n_trials, 0) AS n_trials
+FROM kinds LEFT JOIN cit ON kinds.term = cit.term LEFT JOIN tri ON kinds.term = tri.term
+"""
