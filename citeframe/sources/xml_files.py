@@ -26,7 +26,7 @@ def read_xml_files(spark: SparkSession, paths: str | list[str], schema: T.Struct
                    row_tag: str = CITATION_ROW_TAG, mode: str = "FAILFAST") -> DataFrame:
     """Read XML files with a pinned schema, adding ``source_file`` (the file name)."""
     reader = spark.read.format("xml").option("rowTag", row_tag).option("mode", mode) \
-        .schema(schema or mini_citation_schema())
+        .option("ignoreSurroundingSpaces", "false").schema(schema or mini_citation_schema())
     df = reader.load(paths)
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 

@@ -36,6 +36,10 @@ RECORD_COLUMNS = ("source_file", "record_no", "landed_at")
 ILL_FORMED = "ill_formed"
 BAD_VALUE = "bad_value"
 _CORRUPT = "_corrupt_record"
+# Text is kept exactly: Spark's XML parser trims leading and trailing spaces of
+# every value unless told not to, which would change keywords and titles.
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                  "ignoreSurroundingSpaces": "false"}
 _INTEGER_TEXT_RE = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -81,8 +85,7 @@ def parse_records(records: DataFrame, schema: T.StructType | None = None,
     parsed = rows.select(
         *RECORD_COLUMNS, element.alias("_element")).select(
         *RECORD_COLUMNS, "_element",
-        F.from_xml("_element", parse_schema,
-                   {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}).alias("_text"))
+        F.from_xml("_element", parse_schema, _PARSE_OPTIONS).alias("_text"))
     ill_formed = (F.col("_element") == "") | F.col(f"_text.{_CORRUPT}").isNotNull()
     bad_value = F.lit(False)
     for path in numeric_leaf_paths(schema):
@@ -145,7 +148,6 @@ def well_formed_elements(records: DataFrame, row_tag: str = CITATION_ROW_TAG) ->
                           needs_spread(records))
     element = F.regexp_replace(element_text(F.col("xml"), row_tag), INLINE_MARKUP_RE, "")
     checked = rows.select("source_file", "record_no", element.alias("element")).withColumn(
-        "_p", F.from_xml("element", probe_schema,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}))
+        "_p", F.from_xml("element", probe_schema, _PARSE_OPTIONS))
     return checked.where((F.col("element") != "") & F.col(f"_p.{_CORRUPT}").isNull()) \
         .select("source_file", "record_no", "element")

@@ -70,7 +70,7 @@ def test_dirty_records_are_confined(spark, tmp_path):
     # A repeated element pinned as a struct keeps the last occurrence.
     assert by_no[5].Article.AuthorList.Author[0].Identifier._VALUE == "second"
     kws = [k._VALUE for k in by_no[6].KeywordList[0].Keyword]
-    assert kws[0] in (None, "") and kws[1].strip() == "Édge"
+    assert kws == [None, " Édge "]
     quarantine = {(r.record_no, r.reason) for r in xml_records.quarantine(p).collect()}
     assert quarantine == {(3, "ill_formed"), (5, "bad_value")}
 
@@ -103,8 +103,9 @@ def _python_parse(xml: str):
     except ET.ParseError:
         return None
     pmid = root.find("PMID")
-    title = root.find("Article/ArticleTitle")
-    return (int(pmid.text), int(pmid.get("Version")), title.text if title is not None else None)
+    keywords = [[k.text for k in kl.findall("Keyword")] for kl in root.findall("KeywordList")]
+    return (int(pmid.text), int(pmid.get("Version")), root.findtext("Article/ArticleTitle"),
+            keywords or None)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -117,7 +118,9 @@ def test_parse_matches_standard_library(spark, data_root, tmp_path, folder):
     got = {}
     for r in p.collect():
         got[(r.source_file, r.record_no)] = None if r.problem == "ill_formed" else (
-            r.PMID._VALUE, r.PMID._Version, r.Article.ArticleTitle)
+            r.PMID._VALUE, r.PMID._Version, r.Article.ArticleTitle,
+            [[k._VALUE for k in kl.Keyword] if kl.Keyword else [] for kl in r.KeywordList]
+            if r.KeywordList else None)
     assert got == expected
 
 
