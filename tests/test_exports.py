@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from citeframe.plans import exports, xml_reports
@@ -55,3 +57,18 @@ def test_baseline_table_rerun_replaces(spark, small_dir, tmp_path):
     assert first == again and later <= first
     assert all(name.startswith("Year=") or name.startswith("_") or name.startswith(".")
                for name in os.listdir(path))
+
+
+text_values = st.one_of(
+    st.none(), st.just(""), st.sampled_from([" ", "\\N", "null", "NULL", '""', ",", "\r\n"]),
+    st.text(alphabet=st.characters(blacklist_characters="\x00", blacklist_categories=("Cs",)), max_size=12))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(text_values, text_values), min_size=1, max_size=40))
+def test_csv_round_trip_property(spark, tmp_path_factory, rows):
+    folder = str(tmp_path_factory.mktemp("csv"))
+    df = spark.createDataFrame(rows, "a string, b string")
+    csv_io.write_csv(df, folder)
+    back = csv_io.read_csv(spark, folder, "a string, b string").collect()
+    assert_same_rows(back, rows)
