@@ -55,3 +55,18 @@ def test_author_table_moves_no_wide_rows(spark, odd_dir):
     assert "Generate explode" in wide_side
     assert "Exchange" not in wide_side
     assert "EvalPython" not in plan
+
+
+def _read_schemas(df) -> str:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return " ".join(line for line in plan.split("\n") if "ReadSchema" in line)
+
+
+def test_scans_read_only_the_fields_a_job_needs(spark, small_dir):
+    from citeframe.plans import analytics, citation_reports
+    search_scan = _read_schemas(analytics.mesh_search(spark, small_dir))
+    assert "MeshHeading" in search_scan
+    assert "AbstractText" not in search_scan and "AuthorList" not in search_scan
+    ids_scan = _read_schemas(citation_reports.composite_id(spark, small_dir))
+    assert "ISSN" in ids_scan
+    assert "KeywordList" not in ids_scan and "MeshHeadingList" not in ids_scan
