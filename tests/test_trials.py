@@ -94,3 +94,16 @@ def test_trials_job_writes_quarantine(spark, small_dir, tmp_path):
     trial_reports.trials_table(spark, small_dir, str(tmp_path)).count()
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     assert set(quarantined.columns) >= {"page_from", "fetched_at", "reason"}
+
+
+def test_trials_from_urls(spark, tmp_path):
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    pages = {0: {"total": 3, "trials": [trial("NCT1"), trial("NCT2", interventions={"intervention_name": "X"})]},
+             50: {"total": 3, "trials": [trial("NCT3")]}}
+    for offset, body in pages.items():
+        (folder / f"p{offset}.json").write_text(json.dumps(body), encoding="utf-8")
+    rows = trial_reports.trials_from_urls(spark, f"file://{folder}/p{{offset}}.json", [0, 50, 100],
+                                          str(tmp_path / "landed")).collect()
+    assert sorted((r.page_from, r.trial_index, r.nct_id, r.intervention_names) for r in rows) == [
+        (0, 0, "NCT1", None), (0, 1, "NCT2", ["X"]), (50, 0, "NCT3", None)]
