@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 RECORD_KEY = ("source_file", "record_no")
 
-# Row bound under which a lookup side is broadcast to every task.  Above it the
-# join falls back to a shuffle join, which adaptive execution may still turn
-# into a broadcast from runtime sizes.
+# Row bound under which a lookup side is broadcast to every task.  Every side
+# broadcast in this package is narrow (keys, ids, terms, names: at most three
+# short columns), so the bound caps a broadcast at tens of megabytes.  Above it
+# the join falls back to a shuffle join, which adaptive execution may still
+# turn into a broadcast from runtime sizes.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
