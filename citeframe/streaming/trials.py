@@ -2,11 +2,14 @@
 
 For each page offset the table holds the trials of the latest usable response
 seen so far.  Each micro-batch picks, per page, its latest usable response,
-compares it with the version already in the table (kept in
-``<out>/page_versions``), and rewrites only the pages that changed, as
-``page_from`` partitions with dynamic partition overwrite.  Unusable responses
-go to ``<out>/quarantine``.  Replaying a micro-batch makes the same decisions,
-so the table stays the same.
+compares it with the version already recorded (``<out>/page_versions``), and
+for the pages that changed rewrites their ``page_from`` partitions of
+``<out>/trials`` with dynamic partition overwrite and records the new version.
+Every trial row carries the fetch it came from (time and body hash), and the
+reader keeps only rows of each page's current version.  So a newer fetch with
+fewer trials, or none at all, hides the older rows without deleting anything.
+Unusable responses go to ``<out>/quarantine``.  Replaying a micro-batch makes
+the same decisions, so the table stays the same.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from citeframe.sources import trial_pages
 TRIALS_SCHEMA = ("page_from BIGINT, trial_index INT, nct_id STRING, brief_title STRING, "
                  "brief_summary STRING, start_date STRING, completion_date STRING, "
                  "overall_status STRING, intervention_names ARRAY<STRING>")
-VERSIONS_SCHEMA = "page_from BIGINT, fetched_at TIMESTAMP_NTZ, body STRING"
+VERSIONS_SCHEMA = "page_from BIGINT, fetched_at TIMESTAMP_NTZ, body STRING, body_hash STRING"
+_TABLE_SCHEMA = f"{TRIALS_SCHEMA}, _fetched_at TIMESTAMP_NTZ, _body_hash STRING"
 
 
 def _existing_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -50,10 +54,12 @@ def start_trial_stream(pages: DataFrame, out_dir: str, available_now: bool = Tru
             newer = latest.join(old, "page_from", "left") \
                 .where(F.col("_old").isNull() | (F.struct("fetched_at", "body") > F.col("_old"))) \
                 .select("page_from", "fetched_at", "body")
-            newer = newer.checkpoint()
+            newer = newer.withColumn("body_hash", F.sha2("body", 256)).checkpoint()
             if newer.isEmpty():
                 return
-            rows = trial_pages.trials_table(newer.withColumn("http_status", F.lit(200)))
+            rows = trial_pages.trials_table(newer.withColumn("http_status", F.lit(200))) \
+                .join(newer.select("page_from", F.col("fetched_at").alias("_fetched_at"),
+                                   F.col("body_hash").alias("_body_hash")), "page_from")
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("page_from").parquet(table_path)
             newer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -69,10 +75,14 @@ def start_trial_stream(pages: DataFrame, out_dir: str, available_now: bool = Tru
 
 
 def read_trial_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The trials table kept by :func:`start_trial_stream`."""
+    """The trials table kept by :func:`start_trial_stream`: the rows of each
+    page's current version."""
     try:
-        table = spark.read.schema(TRIALS_SCHEMA).parquet(f"{out_dir}/trials")
+        table = spark.read.schema(_TABLE_SCHEMA).parquet(f"{out_dir}/trials")
     except AnalysisException:
-        table = spark.createDataFrame([], TRIALS_SCHEMA)
+        table = spark.createDataFrame([], _TABLE_SCHEMA)
+    current = _existing_versions(spark, f"{out_dir}/page_versions").select(
+        "page_from", F.col("fetched_at").alias("_fetched_at"), F.col("body_hash").alias("_body_hash"))
+    table = table.join(current, ["page_from", "_fetched_at", "_body_hash"], "left_semi")
     return table.select("page_from", "trial_index", "nct_id", "brief_title", "brief_summary",
                         "start_date", "completion_date", "overall_status", "intervention_names")

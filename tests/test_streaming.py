@@ -79,9 +79,9 @@ def test_trial_stream_replaces_pages(spark, small_dir, tmp_path):
         stream = spark.readStream.schema(TRIAL_PAGE_SCHEMA).parquet(landing)
         trials.start_trial_stream(stream, out).awaitTermination()
 
-    land([_page(0, 1, ["A", "B"]), _page(50, 2, ["C"])])
+    land([_page(0, 1, ["A", "B"]), _page(50, 2, ["C"]), _page(100, 2, ["E", "F"])])
     run()
-    land([_page(0, 3, ["D"]), _page(50, 1, ["OLD"]), _page(50, 9, ["X"], status=429)])
+    land([_page(0, 3, ["D"]), _page(50, 1, ["OLD"]), _page(50, 9, ["X"], status=429), _page(100, 5, [])])
     run()
     got = sorted((r.page_from, r.trial_index, r.nct_id) for r in trials.read_trial_stream_output(spark, out).collect())
     assert got == [(0, 0, "D"), (50, 0, "C")]
