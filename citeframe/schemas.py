@@ -12,6 +12,7 @@ single struct for investigators.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import types as T
@@ -120,6 +121,12 @@ def simple_citation_schema() -> T.StructType:
     return parse_ddl(SIMPLE_CITATION_DDL)
 
 
+def load_schema(spark, path: str) -> T.StructType:
+    """Read a schema saved as StructType JSON text (one line, for example by
+    the schema-inference job) so that later reads can pin it."""
+    return T.StructType.fromJson(json.loads(spark.read.text(path).first()[0]))
+
+
 def with_text_leaves(dtype: T.DataType) -> T.DataType:
     """The same shape with every numeric leaf read as text.
 

@@ -75,6 +75,7 @@ def parse_records(records: DataFrame, schema: T.StructType | None = None,
     Python runs per row.
     """
     schema = schema or mini_citation_schema()
+    schema = T.StructType([f for f in schema.fields if f.name != _CORRUPT])
     text_schema = with_text_leaves(schema)
     parse_schema = T.StructType(list(text_schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     spread = needs_spread(records)

@@ -220,3 +220,17 @@ def test_whole_file_reader_stops_on_a_damaged_file(spark, tmp_path):
                                               encoding="utf-8")
     with pytest.raises(Exception):
         xml_files.read_xml_files(spark, str(tmp_path / "cit26n00003.xml")).collect()
+
+
+def test_inferred_schema_can_be_pinned_for_later_reads(spark, small_dir, tmp_path):
+    from citeframe.schemas import load_schema
+    xml_reports.xml_infer_schema(spark, small_dir, str(tmp_path)).collect()
+    schema = load_schema(spark, str(tmp_path / "_schema"))
+    recs = read_table(spark, small_dir, "citation_records")
+    inferred = land(xml_records.parse_records(recs, schema), str(tmp_path / "inferred"))
+    pinned = land(xml_records.parse_records(recs), str(tmp_path / "pinned"))
+
+    def ids(df):
+        return sorted((r.source_file, r.record_no, r.problem == "ill_formed",
+                       r.PMID._VALUE if r.PMID else None) for r in df.collect())
+    assert ids(inferred) == ids(pinned)
