@@ -91,8 +91,10 @@ def parse_records(records: DataFrame, schema: T.StructType | None = None,
     bad_value = F.lit(False)
     for path in numeric_leaf_paths(schema):
         text = _leaf(F.col("_text"), path)
-        bad_value = bad_value | (text.isNotNull() & (
-            ~text.rlike(_INTEGER_TEXT_RE) | F.regexp_replace(text, r"\s", "").try_cast("bigint").isNull()))
+        digits = F.regexp_replace(text, r"\s", "")
+        # A leaf that is empty after trimming holds no value, like an empty element.
+        bad_value = bad_value | (text.isNotNull() & (digits != "") & (
+            ~text.rlike(_INTEGER_TEXT_RE) | digits.try_cast("bigint").isNull()))
     typed = F.col("_text").dropFields(_CORRUPT).try_cast(schema)
     problem = F.when(ill_formed, F.lit(ILL_FORMED)).when(bad_value, F.lit(BAD_VALUE))
     out = parsed.select(*RECORD_COLUMNS, problem.alias("problem"),

@@ -234,3 +234,51 @@ def test_inferred_schema_can_be_pinned_for_later_reads(spark, small_dir, tmp_pat
         return sorted((r.source_file, r.record_no, r.problem == "ill_formed",
                        r.PMID._VALUE if r.PMID else None) for r in df.collect())
     assert ids(inferred) == ids(pinned)
+
+
+def _python_problem(xml: str):
+    m = re.search(r"(?s)<MedlineCitation[\s>].*</MedlineCitation>", xml)
+    if not m:
+        return "ill_formed"
+    try:
+        root = ET.fromstring(re.sub(r"</?(?:i|b|u|sub|sup)>", "", m.group(0)))
+    except ET.ParseError:
+        return "ill_formed"
+    leaves = []
+    pmid = root.findall("PMID")
+    if pmid:
+        leaves += [pmid[-1].text, pmid[-1].get("Version")]
+    for path in ("Article/ArticleDate", "Article/Journal/JournalIssue/PubDate"):
+        found = root.findall(path)
+        if found:
+            parts = ("Year", "Month", "Day") if path.endswith("ArticleDate") else ("Year", "Day")
+            for part in parts:
+                leaf = found[-1].findall(part)
+                if leaf:
+                    leaves.append(leaf[-1].text)
+    for text in leaves:
+        if text is not None and text.strip() != "" and not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
+            return "bad_value"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quarantine_matches_brute_force(spark, data_root, folder):
+    recs = read_table(spark, f"{data_root}/{folder}", "citation_records")
+    expected = {}
+    for r in recs.collect():
+        problem = _python_problem(r.xml)
+        if problem:
+            expected[(r.source_file, r.record_no)] = problem
+    got = {(r.source_file, r.record_no): r.reason
+           for r in xml_reports.xml_record_quarantine(spark, f"{data_root}/{folder}").collect()}
+    assert got == expected
+    assert "bad_value" in expected.values() or folder == "sf0.001"
+
+
+def test_blank_numeric_leaf_is_no_value(spark, tmp_path):
+    xmls = [citation(1, extra="<ArticleDate><Year>2001</Year><Month> </Month><Day></Day></ArticleDate>"),
+            citation(2, extra="<ArticleDate><Year>2001</Year><Month> 7 </Month></ArticleDate>")]
+    p = parsed(spark, tmp_path, xmls)
+    got = {r.record_no: (r.problem, r.Article.ArticleDate.Month) for r in p.collect()}
+    assert got == {1: (None, None), 2: (None, 7)}
