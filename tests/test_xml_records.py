@@ -282,3 +282,31 @@ def test_blank_numeric_leaf_is_no_value(spark, tmp_path):
     p = parsed(spark, tmp_path, xmls)
     got = {r.record_no: (r.problem, r.Article.ArticleDate.Month) for r in p.collect()}
     assert got == {1: (None, None), 2: (None, 7)}
+
+
+def _python_keywords(xml: str):
+    m = re.search(r"(?s)<MedlineCitation[\s>].*</MedlineCitation>", xml)
+    if not m:
+        return None
+    try:
+        root = ET.fromstring(re.sub(r"</?(?:i|b|u|sub|sup)>", "", m.group(0)))
+    except ET.ParseError:
+        return None
+    lists = root.findall("KeywordList")
+    values = [k.text for kl in lists for k in kl.findall("Keyword") if k.text not in (None, "")]
+    pmid = root.find("PMID")
+    return (int(pmid.text.strip()) if pmid is not None and pmid.text and pmid.text.strip().lstrip("+-").isdigit()
+            else None, root.findtext("Article/ArticleTitle"), "|".join(values) if lists else None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_keywords_by_article_matches_brute_force(spark, data_root, folder):
+    recs = read_table(spark, f"{data_root}/{folder}", "citation_records")
+    expected = {}
+    for r in recs.collect():
+        parsed_record = _python_keywords(r.xml)
+        if parsed_record is not None:
+            expected[(r.source_file, r.record_no)] = parsed_record
+    got = {(r.source_file, r.record_no): (r.pmid, r.article_title, r.keywords)
+           for r in xml_reports.keywords_by_article(spark, f"{data_root}/{folder}").collect()}
+    assert got == expected
