@@ -15,8 +15,12 @@ from pyspark.sql import SparkSession
 
 # Defaults that suit the jobs in this package at any size: adaptive execution
 # re-plans joins and coalesces or splits shuffle partitions from runtime sizes;
-# skewed join partitions are split; timestamps are read and written in UTC.
+# skewed join partitions are split; timestamps are read and written in UTC;
+# streaming state (every record key the deduplicating streams have seen) lives
+# in RocksDB, which spills to disk instead of holding it all in memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
