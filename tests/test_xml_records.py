@@ -310,3 +310,14 @@ def test_keywords_by_article_matches_brute_force(spark, data_root, folder):
     got = {(r.source_file, r.record_no): (r.pmid, r.article_title, r.keywords)
            for r in xml_reports.keywords_by_article(spark, f"{data_root}/{folder}").collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_whole_shard_range_equals_well_formed_records(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    shards = {(r.source_file, r.record_no): (r.pmid, r.version, r.file_number)
+              for r in xml_reports.xml_scan_shards(spark, tables).collect()}
+    scanned = {(r.source_file, r.record_no): (r.PMID._VALUE, r.PMID._Version,
+                                              int(re.search(r"(\d+)\.xml", r.source_file).group(1)))
+               for r in xml_reports.xml_scan(spark, tables).where("problem IS NULL OR problem != 'ill_formed'").collect()}
+    assert shards == scanned
