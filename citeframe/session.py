@@ -67,7 +67,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         # Local mode runs in one process on one machine, so a folder of its own
         # is as shared as storage gets there.
         configured = tempfile.mkdtemp(prefix="citeframe-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
