@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeframe.llm import quality_rules, sharding, toxicity
+from citeframe.llm import near_duplicates, quality_rules, sharding, toxicity
 
 SHARDS = 16
 
@@ -41,3 +41,12 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     return sharding.assign_shards(rows, "doc_id", SHARDS, ("text_crc32", "size")).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by 85 % of shared three-word shingles; the document
+    with a group's least id is the one to keep."""
+    texts = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    found = near_duplicates.near_duplicates(texts, width=3, percent=85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
