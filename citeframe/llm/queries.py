@@ -6,10 +6,12 @@ whole table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeframe.llm import near_duplicates, quality_rules, sharding, toxicity
+from citeframe.llm import near_duplicates, quality_rules, repeated_text, sharding, toxicity
 
 SHARDS = 16
 
@@ -50,3 +52,12 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = near_duplicates.near_duplicates(texts, width=3, percent=85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once 100-byte strings seen earlier are cut."""
+    texts = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return repeated_text.cut_repeats(
+        texts, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
+        lambda key, text, kept, removed, spans:
+            (key, len(text), removed, spans, hashlib.sha256(kept).hexdigest()))
