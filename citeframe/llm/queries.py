@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeframe.llm import near_duplicates, quality_rules, repeated_text, sharding, toxicity
+from citeframe.llm import near_duplicates, packing, quality_rules, repeated_text, sharding, toxicity
 
 SHARDS = 16
 
@@ -61,3 +61,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         texts, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
         lambda key, text, kept, removed, spans:
             (key, len(text), removed, spans, hashlib.sha256(kept).hexdigest()))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    texts = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return packing.pack(packing.token_pieces(texts)).withColumnRenamed("id", "doc_id")
