@@ -3,6 +3,7 @@
 A string of ``LENGTH`` bytes that also starts earlier (in a text with a lesser id, or
 further left in the same text) is a repeat.  Steps:
 
+0. Of equal texts all but the first are repeats as a whole and need no search.
 1. In every ``LENGTH``-byte window the ``GRAM``-byte substring with the least hash is
    its anchor.  Equal windows have equal anchors at equal places, so only text around
    anchors that occur more than once can repeat.
@@ -66,9 +67,14 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose ``gram`` also stands in the row before or after, of a sorted stream."""
-    held, last = None, None
+    """Rows whose ``gram`` occurs elsewhere, of a stream sorted by ``gram``, ``code``,
+    ``place`` and ``id``.  Of equal texts only the first one's rows count."""
+    held, last, seen = None, None, None
     for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("gram", "code", "place")])
+        before = np.concatenate([keys[:, :1] + 1 if seen is None else seen, keys[:, :-1]], axis=1)
+        seen = keys[:, -1:] if batch.num_rows else seen
+        batch = batch.filter(pa.array((keys != before[:, :batch.num_rows]).any(axis=0)))
         if not batch.num_rows:
             continue
         grams = batch.column("gram").to_numpy()
@@ -194,7 +200,7 @@ def cut_repeats(texts: DataFrame, schema: str, row: Callable) -> DataFrame:
                       lambda key, code, text: (key, code, *anchors(text)))
     places = marked.select("id", "code", F.explode(F.arrays_zip("grams", "places")).alias("at")) \
         .select("id", "code", F.col("at.grams").alias("gram"), F.col("at.places").alias("place")) \
-        .repartition("gram").sortWithinPartitions("gram") \
+        .repartition("gram").sortWithinPartitions("gram", "code", "place", "id") \
         .mapInArrow(repeated_only, "id long, code long, gram long, place int") \
         .groupBy("id", "code").agg(F.collect_set(F.struct("place", "gram")).alias("anchors"))
 
@@ -209,11 +215,17 @@ def cut_repeats(texts: DataFrame, schema: str, row: Callable) -> DataFrame:
                      pa.array([whole[max(0, p - REACH):p + LENGTH] for p in at.tolist()], pa.binary())],
                     ["id", "code", "gram", "place", "piece"])
 
+    same = ["code", F.crc32("text").alias("check"), F.octet_length("text").alias("end")]
+    first = rows.select("id", *same).where(F.col("end") >= LENGTH).groupBy("code", "check", "end") \
+        .agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = rows.select("id", *same).join(first, ["code", "check", "end"]).where("id > first") \
+        .select("id", "code", F.lit(0).alias("begin"), "end")
+
     # Both joins take the same columns of the texts, so Spark shuffles the texts once.
     stretches = rows.join(places, ["id", "code"]) \
         .mapInArrow(pieces, "id long, code long, gram long, place int, piece binary") \
         .repartition("gram").sortWithinPartitions("gram", "id", "place") \
-        .mapInArrow(repeated_stretches, "id long, code long, begin int, end int") \
+        .mapInArrow(repeated_stretches, "id long, code long, begin int, end int").unionByName(copies) \
         .groupBy("id", "code").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
 
     def cut(text, others, stretches):
