@@ -11,7 +11,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeframe.llm.text import map_rows
@@ -177,3 +177,12 @@ def judge_quality(texts: DataFrame, references: dict[str, np.ndarray]) -> DataFr
     kind = dict(texts.dtypes)["id"]
     return map_rows(texts.select("id", "text", "lang"), f"id {kind}, {MEASURES}",
                     lambda key, text, lang: (key, *measure(text, lang, references)))
+
+
+def passes(text: Column, lang: Column, references: dict[str, np.ndarray]) -> Column:
+    """A boolean column, true where the rules keep a text."""
+    @F.pandas_udf("boolean")
+    def judge(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        return pd.Series([measure(t, code, references)[6] for t, code in zip(texts, langs)], dtype=bool)
+
+    return judge(text, lang)

@@ -11,7 +11,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeframe.llm import near_duplicates, packing, quality_rules, repeated_text, sharding, toxicity
+from citeframe.llm import (
+    near_duplicates, packing, quality_rules, repeated_text, resampling, sharding, toxicity, unigram_pieces,
+)
 
 SHARDS = 16
 
@@ -67,3 +69,16 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
     texts = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     return packing.pack(packing.token_pieces(texts)).withColumnRenamed("id", "doc_id")
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Importance weight of every document towards those labelled good, and the sample."""
+    texts = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    labels = read(spark, sf_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("good"))
+    return resampling.resample(texts, labels).withColumnRenamed("id", "doc_id")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The unigram piece ids of every document."""
+    texts = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return unigram_pieces.encode_pieces(texts).withColumnRenamed("id", "doc_id")
