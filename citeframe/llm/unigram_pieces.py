@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import sentencepiece
@@ -123,6 +124,12 @@ class UnigramModel:
         return raw.decode("utf-8", "replace").replace(MARK, " ")[1:]
 
 
+@lru_cache(maxsize=1)
+def cutter(model_file: str) -> WordCache:
+    """The pieces of chunks, remembered for all tasks of a process."""
+    return WordCache(UnigramModel(model_file).cut, 1_000_000)
+
+
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -131,13 +138,13 @@ def encode_pieces(texts: DataFrame, model_file: str | None = None) -> DataFrame:
     """``id``, ``n_pieces`` and ``piece_ids`` for each row of ``texts`` (``id``, ``text``).
 
     Null and empty texts have no pieces.  A marker character in a text decodes as a
-    space.  The vocabulary bounds what is sent to the tasks.
+    space.
     """
-    model = UnigramModel(model_file or default_model())
-    cache = WordCache(model.cut)
+    model_file = model_file or default_model()
     kind = dict(texts.dtypes)["id"]
 
     def encode(key, text):
+        cache = cutter(model_file)
         chunks = CHUNK.findall(MARK + text.replace(" ", MARK)) if text else []
         ids = np.frombuffer(b"".join(map(cache.__getitem__, chunks)), np.int32)
         return key, len(ids), ids
