@@ -15,7 +15,9 @@ from citeframe.operators.authors import AUTHOR_COLUMNS, author_table
 from citeframe.plans import xml_reports
 from citeframe.sources import xml_files, xml_records
 from citeframe.sources.tables import land, read_table
-from tests.xml_samples import FOOTER, GOLDEN, GOLDEN_AUTHORS, GOLDEN_ROW, HEADER, citation
+from tests.xml_samples import (
+    FOOTER, FULL_CITATION, FULL_CITATION_AUTHORS, FULL_CITATION_SHARED, HEADER, citation,
+)
 
 LANDED = dt.datetime(2026, 1, 5, 10, 0, 0)
 RECORD_DDL = "source_file string, record_no bigint, landed_at timestamp_ntz, xml string"
@@ -30,17 +32,12 @@ def parsed(spark, tmp_path, xmls, **kw):
     return land(xml_records.parse_records(records(spark, xmls), **kw), str(tmp_path / "parsed"))
 
 
-def test_golden_citation_flattens_to_three_author_rows(spark, tmp_path):
-    p = parsed(spark, tmp_path, [HEADER + GOLDEN + FOOTER])
-    rows = author_table(xml_records.well_formed(p)).collect()
-    assert len(rows) == 3
-    for row, (last, fore, initials, affiliation) in zip(sorted(rows, key=lambda r: r.LastName),
-                                                         GOLDEN_AUTHORS):
-        d = row.asDict()
-        assert [d[c] for c in GOLDEN_ROW] == list(GOLDEN_ROW.values())
-        assert (d["LastName"], d["ForeName"], d["Initials"], d["Affiliation"]) == (
-            last, fore, initials, affiliation)
-    assert list(rows[0].asDict()) == list(AUTHOR_COLUMNS)
+def test_full_citation_flattens_to_one_row_per_author(spark, tmp_path):
+    table = author_table(xml_records.well_formed(parsed(spark, tmp_path, [HEADER + FULL_CITATION + FOOTER])))
+    assert table.columns == list(AUTHOR_COLUMNS)
+    rows = sorted((r.asDict() for r in table.collect()), key=lambda r: r["LastName"] or "")
+    expected = [FULL_CITATION_SHARED | author for author in FULL_CITATION_AUTHORS]
+    assert [{name: row[name] for name in want} for row, want in zip(rows, expected, strict=True)] == expected
 
 
 def test_dirty_records_are_confined(spark, tmp_path):
