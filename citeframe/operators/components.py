@@ -25,7 +25,7 @@ def _relink(edges: DataFrame, source: DataFrame) -> DataFrame:
     least = source.groupBy("u").agg(F.min(F.least("u", "v")).alias("least"))
     joined = edges.join(least, "u")
     return joined.select(F.col("v").alias("u"), F.col("least").alias("v")) \
-        .unionByName(joined.select("u", F.col("least").alias("v"))).where("u <> v").distinct()
+        .unionByName(joined.select("u", F.col("least").alias("v"))).where("u <> v")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         greater = _relink(both.where("v > u"), both) \
             .unionByName(edges.groupBy("u").agg(F.min("v").alias("v")))
         linked = greater.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-        edges = _relink(linked, linked).checkpoint()
+        edges = _relink(linked, linked).distinct().checkpoint()
         after = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if after == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
