@@ -34,8 +34,9 @@ from citeframe.session import checkpoint_dir
 
 SKETCH = 32
 
-# Texts of a long list or group that go into one block.
-BLOCK = 512
+# Texts of a long list, or of a large group with its full sets, that go into one block.
+LIST_BLOCK = 1024
+GROUP_BLOCK = 512
 
 # How many standard deviations a sketch may stray from the true similarity before a
 # link is lost: less than one link in ten million.
@@ -146,13 +147,13 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd
 
 
 def links_within(rows: DataFrame, key: str, members: str, columns: list[str], schema: str,
-                 connected: Callable[[pd.DataFrame], list[int]]) -> DataFrame:
+                 block: int, connected: Callable[[pd.DataFrame], list[int]]) -> DataFrame:
     """Links ``a``, ``b`` between the ids that ``connected`` joins in each group ``key``.
 
-    ``members`` is the column with the group's size; larger groups are cut into blocks
-    and every two blocks are compared in a task of their own.
+    ``members`` is the column with the group's size; larger groups are cut into blocks of about ``block``
+    rows and every two blocks are compared in a task of their own.
     """
-    blocks = F.ceil(F.col(members) / BLOCK).cast("int")
+    blocks = F.ceil(F.col(members) / block).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     paired = rows.withColumn("_own", own).withColumn(
         "_other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
@@ -209,7 +210,7 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
         .select("id", "size", "sketch", F.explode(F.slice("found", F.lit(1), F.col("_take"))).alias("at")) \
         .select("id", "size", "sketch", "at.n", "at.value")
     maybe = links_within(
-        listed, "value", "n", ["size", "sketch"], f"a {kind}, b {kind}",
+        listed, "value", "n", ["size", "sketch"], f"a {kind}, b {kind}", LIST_BLOCK,
         lambda group: connect_sketches(share, group["size"].to_numpy(),
                                        [s.view(np.uint64) for s in group["sketch"]]))
     groups = connected_components(maybe)
@@ -226,7 +227,7 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
                     .select("id", "text", "signature", "component", "n"),
                     f"id {kind}, hashes binary, component {kind}, n long", full_set)
     links = links_within(
-        sets, "component", "n", ["hashes"], f"a {kind}, b {kind}",
+        sets, "component", "n", ["hashes"], f"a {kind}, b {kind}", GROUP_BLOCK,
         lambda group: connect_sets(percent, [np.frombuffer(h, np.uint64) for h in group["hashes"]]))
     components = connected_components(links)
     classes = distinct.select("signature", F.col("id").alias("node")).join(components, "node", "left") \
