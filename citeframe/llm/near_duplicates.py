@@ -183,6 +183,7 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
     an id.  Rows that repeat an id are judged each by its own text.
     """
     checkpoint_dir(texts.sparkSession)
+    texts = texts.select("id", "text")
     kind = dict(texts.dtypes)["id"]
     share = percent / 100
     codes = WordCache(xxhash.xxh3_64_intdigest)

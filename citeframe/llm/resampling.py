@@ -81,7 +81,7 @@ def resample(texts: DataFrame, labels: DataFrame, seed: int = 0, sample_rows: in
     chosen = labels.where("good IS NOT NULL AND id IS NOT NULL").select("id", "good") \
         .orderBy(F.xxhash64("id"), "id", "good").limit(sample_rows)
     share = chosen.agg(F.avg("good")).first()[0] or 0.0
-    target = ngram_counts(texts.join(F.broadcast(chosen.where("good > 0")), "id")) + 1
+    target = ngram_counts(texts.select("id", "text").join(F.broadcast(chosen.where("good > 0")), "id")) + 1
     raw = ngram_counts(texts) + 1
     ratio = np.log(target / target.sum()) - np.log(raw / raw.sum())
     cache = WordCache(xxhash.xxh3_64_intdigest)

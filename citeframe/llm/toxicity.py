@@ -108,7 +108,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     checkpoint_dir(texts.sparkSession)
     chosen = labels.where("toxic IS NOT NULL AND id IS NOT NULL").select("id", "toxic") \
         .orderBy(F.xxhash64("id"), "id", "toxic").limit(sample_rows)
-    sample = texts.where("text IS NOT NULL").join(F.broadcast(chosen), "id") \
+    sample = texts.select("id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "id") \
         .select("text", "toxic").checkpoint()
     sizes = {row["bad"]: row["n"] for row in
              sample.groupBy((F.col("toxic") > 0).alias("bad")).agg(F.count(F.lit(1)).alias("n")).collect()}
