@@ -5,13 +5,8 @@ Emitting every pair of co-authors would be quadratic in the size of an author
 list (some records have hundreds), so each record is linked as a star to its
 least name instead: the same components, with edges linear in the author rows.
 
-Components are found by min-label propagation with pointer jumping: every name
-starts labelled with itself; each round a name takes the least label among its
-star neighbours, and then the label of its label.  The label converges to the
-least name of the component (code point order).  All steps are joins and
-aggregations with map-side combining, so a very common name or a giant
-component is reduced before each shuffle; lineage is cut with a checkpoint in
-the shared checkpoint folder after every round.
+Components come from :mod:`citeframe.operators.components`, which needs few rounds
+on long chains too.
 """
 
 from __future__ import annotations
@@ -19,60 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeframe.operators.components import connected_components
 from citeframe.operators.stats import author_names
-from citeframe.session import checkpoint_dir
-
-# Rounds needed grow with the logarithm of the component diameter thanks to
-# pointer jumping; this bound is only a guard against a non-converging input.
-MAX_ROUNDS = 64
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
-    """Undirected edges (``src``, ``dst``) linking each record's names to the
-    record's least name.  ``memberships`` has ``record`` and ``author_name``."""
-    hubs = memberships.groupBy("record").agg(F.min("author_name").alias("_hub"))
-    one_way = memberships.join(hubs, "record").where(F.col("author_name") != F.col("_hub")) \
-        .select(F.col("author_name").alias("src"), F.col("_hub").alias("dst"))
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .distinct()
+    """Edges (``a``, ``b``) linking each record's names to the record's least name.
+    ``memberships`` has ``record`` and ``author_name``."""
+    hubs = memberships.groupBy("record").agg(F.min("author_name").alias("b"))
+    return memberships.join(hubs, "record").select(F.col("author_name").alias("a"), "b")
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def coauthor_groups(memberships: DataFrame) -> DataFrame:
     """``author_name, component, component_size`` for every distinct name."""
-    spark = memberships.sparkSession
-    checkpoint_dir(spark)
-    edges = star_edges(memberships).checkpoint()
-    # The first round is the star itself: each name takes the least hub of its records.
-    hubs = memberships.groupBy("record").agg(F.min("author_name").alias("_hub"))
-    labels = memberships.join(hubs, "record").groupBy("author_name") \
-        .agg(F.min("_hub").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # Least label among the node itself and its neighbours ...
-        neighbour = edges.join(labels.withColumnRenamed("author_name", "dst"), "dst") \
-            .groupBy("src").agg(F.min("label").alias("_nl"))
-        stepped = labels.join(neighbour.withColumnRenamed("src", "author_name"), "author_name", "left") \
-            .select("author_name", F.col("label").alias("_old"),
-                    F.least("label", F.coalesce("_nl", "label")).alias("label"))
-        # ... then a pointer jump: take the label of the label.
-        jump = stepped.select(F.col("author_name").alias("_l"), F.col("label").alias("_ll"))
-        new_labels = stepped.join(jump, stepped["label"] == jump["_l"], "left") \
-            .select("author_name", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label")) \
-            .checkpoint()
-        changed = new_labels.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new_labels.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "author_name", F.col("label").alias("component"),
-        F.col("component_size").cast("bigint"))
+    linked = connected_components(star_edges(memberships)).withColumnRenamed("node", "author_name")
+    labels = memberships.select("author_name").distinct().join(linked, "author_name", "left") \
+        .select("author_name", F.coalesce("component", "author_name").alias("component")).checkpoint()
+    # With both sides stored, adaptive execution can split the rows of a giant component.
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
+    return labels.join(sizes, "component").select("author_name", "component", "component_size")
 
 
-def coauthor_components(citations: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def coauthor_components(citations: DataFrame) -> DataFrame:
     """Components of author names (``LastName + ' ' + Initials``) linked by
     appearing in one record."""
     names = author_names(citations).select(
         F.struct("source_file", "record_no").alias("record"), "author_name").distinct()
-    return connected_components(names, max_rounds)
+    return coauthor_groups(names)

@@ -8,7 +8,6 @@ no wide rows through a shuffle.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,36 +21,25 @@ RECORD_KEY = ("source_file", "record_no")
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def drop_landing_copies(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Keep one physical row per ``(source_file, record_no)``, without shuffling rows.
+def drop_landing_copies(df: DataFrame) -> DataFrame:
+    """Keep one row per ``(source_file, record_no)``, shuffling only files with copies.
 
-    ``df`` must be a file scan (possibly filtered), so that each physical row is
-    identified by ``_metadata.file_path`` and ``_metadata.row_index``.  One
-    aggregation over the key columns alone (map-side combined, so even a very
-    large group of copies is cheap) finds the duplicated keys; when there are
-    none, ``df`` is returned as it is.  Otherwise every copy but the one at the
-    least file position is removed by a broadcast anti-join, provided the
-    number of surplus copies is within ``row_limit``: the wide rows themselves
-    never move.  Beyond the bound, or for a frame that is not a file scan, the
-    copies are collapsed with ``distinct`` (copies are identical rows).
+    One aggregation over the key columns finds the files in which a record occurs more
+    than once.  Their rows are deduplicated by key (copies are identical rows); all other
+    rows pass through in place.  The names of those files are a part of the input's file
+    listing, which the planning process holds anyway.
     """
-    try:
-        located = df.withColumn("_copy_path", F.col("_metadata.file_path")) \
-            .withColumn("_copy_row", F.col("_metadata.row_index"))
-    except AnalysisException:
-        return df.distinct()
-    ids = located.select(*RECORD_KEY, F.struct("_copy_path", "_copy_row").alias("_at"))
-    dup = ids.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_keep")) \
-        .where(F.col("_n") > 1)
-    stats = dup.agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).first()
-    if not stats["keys"]:
+    copied = df.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1") \
+        .select("source_file").distinct().collect()
+    if not copied:
         return df
-    if stats["keys"] > row_limit or stats["rows"] - stats["keys"] > row_limit:
-        return df.distinct()
-    surplus = ids.join(F.broadcast(dup), list(RECORD_KEY)).where(F.col("_at") != F.col("_keep")) \
-        .select(F.col("_at._copy_path").alias("_copy_path"), F.col("_at._copy_row").alias("_copy_row"))
-    return located.join(F.broadcast(surplus), ["_copy_path", "_copy_row"], "left_anti") \
-        .drop("_copy_path", "_copy_row")
+    again = F.lit(False)
+    names = [row["source_file"] for row in copied if row["source_file"] is not None]
+    if names:
+        again = F.coalesce(F.col("source_file").isin(names), F.lit(False))
+    if len(names) < len(copied):
+        again = again | F.col("source_file").isNull()
+    return df.where(~again).unionByName(df.where(again).dropDuplicates(list(RECORD_KEY)))
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -99,7 +99,7 @@ PMID STRUCT<_VALUE: BIGINT, _Version: BIGINT>
 TRIAL_FIELDS = ("nct_id", "brief_title", "brief_summary", "start_date",
                 "completion_date", "overall_status")
 TRIAL_DDL = ", ".join(f"{name} STRING" for name in TRIAL_FIELDS) + ", interventions STRING"
-TRIAL_PAGE_DDL = f"total BIGINT, trials ARRAY<STRUCT<{TRIAL_DDL.replace(' STRING', ': STRING')}>>"
+TRIAL_PAGE_DDL = f"trials ARRAY<STRUCT<{TRIAL_DDL.replace(' STRING', ': STRING')}>>"
 INTERVENTIONS_DDL = "ARRAY<STRUCT<intervention_name: STRING>>"
 
 

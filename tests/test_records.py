@@ -17,28 +17,29 @@ def test_one_row_per_record_key(spark, odd_dir):
     assert len(keys) == cit.select("source_file", "record_no").distinct().count()
 
 
-def test_wide_rows_do_not_shuffle(spark, odd_dir):
-    cit = read_table(spark, odd_dir, "citations")
-    plan = drop_landing_copies(cit)._jdf.queryExecution().executedPlan().toString()
-    wide_side = plan.split("BroadcastExchange")[0]
-    assert "Exchange" not in wide_side
-    assert "LeftAnti" in plan
+def test_only_files_with_copies_shuffle(spark):
+    rows = [("f", 1, "a"), ("f", 1, "a"), ("g", 1, "c"), (None, 1, "d"), (None, 1, "d")]
+    df = spark.createDataFrame(rows, "source_file string, record_no bigint, v string")
+    plan = drop_landing_copies(df)._jdf.queryExecution().optimizedPlan().toString()
+    untouched, copied = plan.split("\n+- ")[0], plan
+    assert "Union" in untouched and copied.count("Aggregate") == 1 and "Join" not in copied
+    assert sorted(map(str, drop_landing_copies(df).collect())) == sorted(
+        map(str, df.distinct().collect()))
 
 
-def test_frames_without_file_positions_fall_back(spark):
+def test_each_copied_record_stays_once(spark):
     rows = [("f", 1, "a"), ("f", 1, "a"), ("f", 2, "b"), ("g", 1, "c"), ("g", 1, "c"), ("g", 1, "c")]
     df = spark.createDataFrame(rows, "source_file string, record_no bigint, v string")
     got = sorted(map(tuple, drop_landing_copies(df).collect()))
     assert got == [("f", 1, "a"), ("f", 2, "b"), ("g", 1, "c")]
 
 
-def test_large_copy_groups_fall_back_to_distinct(spark, odd_dir, tmp_path):
+def test_large_copy_groups(spark, odd_dir, tmp_path):
     cit = read_table(spark, odd_dir, "citations").select("source_file", "record_no", "PMID")
     copies = cit.unionByName(cit).unionByName(cit)
     copies.write.parquet(str(tmp_path / "copies"))
     landed = spark.read.parquet(str(tmp_path / "copies"))
     exact = landed.distinct().count()
-    assert drop_landing_copies(landed, row_limit=1).count() == exact
     assert drop_landing_copies(landed).count() == exact
 
 

@@ -77,7 +77,7 @@ def test_components_chain_and_singletons(spark):
         [("r1", "A"), ("r1", "B"), ("r2", "B"), ("r2", "C"), ("r3", "C"), ("r3", "D"),
          ("r4", "E"), ("r5", "F"), ("r5", "A")], "record string, author_name string")
     got = {r.author_name: (r.component, r.component_size)
-           for r in coauthors.connected_components(memberships).collect()}
+           for r in coauthors.coauthor_groups(memberships).collect()}
     assert got == {n: ("A", 5) for n in "ABCDF"} | {"E": ("E", 1)}
 
 

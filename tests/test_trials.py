@@ -107,3 +107,15 @@ def test_trials_from_urls(spark, tmp_path):
                                           str(tmp_path / "landed")).collect()
     assert sorted((r.page_from, r.trial_index, r.nct_id, r.intervention_names) for r in rows) == [
         (0, 0, "NCT1", None), (0, 1, "NCT2", ["X"]), (50, 0, "NCT3", None)]
+
+
+def test_usable_bodies_by_form(spark, tmp_path):
+    # Made-up bodies: odd white space and totals are fine, text after the object is not.
+    good = ['\n\t{"trials": []}', '{"total": "1", "trials": []}', '{"total": 1.5, "trials": []}',
+            '{"total": {}, "trials": []}']
+    bad = {'{"trials": []} and more': "bad_json", '{"trials": [': "bad_json", "": "bad_json",
+           '{"error": "x"}': "no_trials", "[1, 2]": "no_trials", "7": "no_trials"}
+    rows = [page(50 * at, at, body) for at, body in enumerate([*good, *bad])]
+    spark.createDataFrame(rows, PAGE_DDL).write.parquet(str(tmp_path / "trial_pages.parquet"))
+    found = {r.page_from // 50: r.reason for r in trial_reports.trial_page_validation(spark, str(tmp_path)).collect()}
+    assert found == {len(good) + at: reason for at, reason in enumerate(bad.values())}
