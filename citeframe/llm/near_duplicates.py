@@ -34,9 +34,10 @@ from citeframe.session import checkpoint_dir
 
 SKETCH = 32
 
-# Texts of a long list, or of a large group with its full sets, that go into one block.
-LIST_BLOCK = 1024
-GROUP_BLOCK = 512
+# Texts of a long list, and shingles of a large group, that go into one block.  Each text
+# travels once per block of its list or group, so blocks are as large as a task can hold.
+LIST_BLOCK = 4096
+GROUP_BLOCK = 400_000
 
 # How many standard deviations a sketch may stray from the true similarity before a
 # link is lost: less than one link in ten million.
@@ -75,28 +76,34 @@ def connect(sets: list[np.ndarray], linked: Callable[[int, np.ndarray, np.ndarra
     """For each set the place of the first set that it is connected with.
 
     ``linked(i, others, shared)`` tells which ``others`` are linked with set ``i``,
-    given how many values each shares with it.  Sets already connected are not
-    compared again.
+    given how many values each shares with it.  A set that is reached leaves the search,
+    so a group of near copies takes little more than one pass.
     """
     places = np.arange(len(sets))
     if len(sets) < 2:
         return places.tolist()
+    sizes = np.array([len(s) for s in sets])
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
-    ends = starts + [len(s) for s in sets]
+    own = np.split(codes, np.cumsum(sizes)[:-1])
     marked = np.zeros(len(values), np.int32)
-    for i in range(len(sets) - 1):
-        others = i + 1 + np.flatnonzero(places[i + 1:] != places[i])
-        if not len(others):
-            continue
-        marked[codes[starts[i]:ends[i]]] = 1
-        shared = np.add.reduceat(marked[codes[starts[i + 1]:]], starts[i + 1:] - starts[i + 1])[others - i - 1]
-        marked[codes[starts[i]:ends[i]]] = 0
-        some = shared > 0
-        for other in others[some][linked(i, others[some], shared[some])]:
-            if places[other] != places[i]:
-                low, high = sorted((places[other], places[i]))
-                places[places == high] = low
+    rest = places.copy()  # the sets not reached yet, and their values in ``codes``
+    while len(rest) > 1:
+        first, waiting, reached = rest[0], [rest[0]], np.arange(len(rest)) == 0
+        while len(rest):
+            if reached.any():
+                codes = codes[np.repeat(~reached, sizes[rest])]
+                rest = rest[~reached]
+            if not waiting or not len(rest):
+                break
+            i = waiting.pop()
+            marked[own[i]] = 1
+            shared = np.add.reduceat(marked[codes], np.cumsum(sizes[rest]) - sizes[rest])
+            marked[own[i]] = 0
+            some = np.flatnonzero(shared)
+            found = some[linked(i, rest[some], shared[some])]
+            reached = np.isin(np.arange(len(rest)), found)
+            places[rest[found]] = first
+            waiting.extend(rest[found].tolist())
     return places.tolist()
 
 
@@ -146,14 +153,14 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd
         yield rest
 
 
-def links_within(rows: DataFrame, key: str, members: str, columns: list[str], schema: str,
+def links_within(rows: DataFrame, key: str, weight: str, columns: list[str], schema: str,
                  block: int, connected: Callable[[pd.DataFrame], list[int]]) -> DataFrame:
     """Links ``a``, ``b`` between the ids that ``connected`` joins in each group ``key``.
 
-    ``members`` is the column with the group's size; larger groups are cut into blocks of about ``block``
-    rows and every two blocks are compared in a task of their own.
+    ``weight`` is the column with the group's size; larger groups are cut into blocks of about ``block``
+    and every two blocks are compared in a task of their own.
     """
-    blocks = F.ceil(F.col(members) / block).cast("int")
+    blocks = F.ceil(F.col(weight) / block).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     paired = rows.withColumn("_own", own).withColumn(
         "_other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
@@ -216,9 +223,8 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
                                        [s.view(np.uint64) for s in group["sketch"]]))
     groups = connected_components(maybe)
     groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    grouped = groups.join(sizes, "component").join(
-        distinct.select(F.col("id").alias("node"), "signature"), "node")
+    grouped = groups.join(distinct.select(F.col("id").alias("node"), "signature", "size"), "node")
+    grouped = grouped.join(grouped.groupBy("component").agg(F.sum("size").alias("n")), "component")
 
     def full_set(key, text, signature, group, n):
         hashes = shingle_hashes(text, width, codes).tobytes()
