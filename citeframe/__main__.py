@@ -3,6 +3,8 @@
     python -m citeframe mesh_search /data/landed /data/out/hits --format csv
     spark-submit --py-files citeframe.zip citeframe/__main__.py \
         normalize_citations /data/landed /data/out/authors --conf spark.checkpoint.dir=/shared/ckpt
+    python -m citeframe authors_from_xml_files '/data/xml/*.xml.gz' /data/out/authors \
+        --first-file 1 --last-file 200 --start-year 2000 --work-dir /data/work
 
 The tables folder holds one Parquet dataset per table.  The result is written
 as Parquet (default) or CSV with the exact round-trip options.
@@ -11,6 +13,7 @@ as Parquet (default) or CSV with the exact round-trip options.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from citeframe.plans import analytics, citation_reports, exports, streams, trial_reports, xml_reports
@@ -48,6 +51,11 @@ JOBS = {
     for name in names
 }
 JOBS["convert_shards"] = exports.convert_update_shards
+# Takes XML files (a file, folder or glob) in place of the tables folder.
+JOBS["authors_from_xml_files"] = xml_reports.authors_from_xml_files
+
+# Job parameters that the command line can set.
+OPTIONS = {"start_year": "--start-year", "lo": "--first-file", "hi": "--last-file", "out_dir": "--work-dir"}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -59,10 +67,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
                         help="extra Spark setting, for example spark.checkpoint.dir=/shared/ckpt")
+    parser.add_argument("--start-year", type=int, help="keep rows published from this year on")
+    parser.add_argument("--first-file", dest="lo", type=int, help="least file number to read")
+    parser.add_argument("--last-file", dest="hi", type=int, help="greatest file number to read")
+    parser.add_argument("--work-dir", dest="out_dir",
+                        help="folder for the job's own tables, quarantine and progress")
     args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    given = {name: value for name in ("start_year", "lo", "hi", "out_dir")
+             if (value := getattr(args, name)) is not None}
+    unknown = given.keys() - inspect.signature(job).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} does not take {', '.join(OPTIONS[name] for name in sorted(unknown))}")
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(f"citeframe-{args.job}", conf=conf)
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **given)
     if args.format == "csv":
         csv_io.write_csv(result, args.out)
     else:

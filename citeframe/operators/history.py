@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from citeframe.functions.arrays import strip_markup
 from citeframe.operators.records import BROADCAST_ROW_LIMIT, broadcast_if_small, drop_landing_copies
+from citeframe.session import checkpoint_dir
 from citeframe.sources.xml_records import well_formed
 
 BASELINE = "baseline"
@@ -105,7 +106,9 @@ def merged_table(baseline: DataFrame, updates: DataFrame, collapse_copies: bool
     base = drop_landing_copies(baseline) if collapse_copies else baseline
     records = tagged_records(base, updates)
     keys = current_keys(records).select("origin", *_KEY)
-    stale = records.select("origin", *_KEY).join(keys, ["origin", *_KEY], "left_anti")
+    checkpoint_dir(baseline.sparkSession)
+    # Counted and then joined: computed once.
+    stale = records.select("origin", *_KEY).join(keys, ["origin", *_KEY], "left_anti").checkpoint()
     if "origin" not in base.columns:
         base = base.withColumn("origin", F.lit(BASELINE))
     ups = well_formed(updates).drop("problem").withColumn("origin", F.lit(UPDATE))

@@ -27,7 +27,6 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,9 +112,11 @@ def mesh_indexing(citations: DataFrame, descriptors: DataFrame, k: int = 5,
     n_all = labelled.count()
     totals = per_fold.groupBy("descriptor_ui").agg(F.sum("_n").alias("_total"))
     popular = [r.descriptor_ui for r in totals.orderBy(F.desc("_total"), "descriptor_ui").limit(k).collect()]
-    out_of_fold = totals.join(per_fold, "descriptor_ui", "left").join(docs, "fold", "left") \
-        .select("descriptor_ui", "fold", (F.col("_total") - F.col("_n")).alias("_n_out"),
-                (F.lit(n_all) - F.col("_docs")).alias("_docs_out"))
+    # Every heading has a row for every fold, also where the fold does not use it.
+    out_of_fold = totals.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1)))) \
+        .join(per_fold, ["descriptor_ui", "fold"], "left").join(F.broadcast(docs), "fold", "left") \
+        .select("descriptor_ui", "fold", (F.col("_total") - F.coalesce("_n", F.lit(0))).alias("_n_out"),
+                (F.lit(n_all) - F.coalesce("_docs", F.lit(0))).alias("_docs_out"))
     everything = totals.select("descriptor_ui", F.lit(-1).alias("fold"), F.col("_total").alias("_n_out"),
                                F.lit(n_all).alias("_docs_out"))
     log_freq = out_of_fold.unionByName(everything).select(
@@ -132,20 +133,25 @@ def mesh_indexing(citations: DataFrame, descriptors: DataFrame, k: int = 5,
                           list(_KEY)) \
         .join(broadcast_if_small(log_freq), ["descriptor_ui", "fold"], "left") \
         .fillna({"log_frequency": unseen})
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    featured = assembler.transform(featured).withColumn(
+    featured = featured.withColumn(
         "label", F.array_contains("headings", F.col("descriptor_ui")).cast("double")).checkpoint()
 
-    def fit(train: DataFrame):
-        return LogisticRegression(maxIter=20, regParam=0.0).fit(train)
-
-    scored = [fit(featured.where((F.col("fold") >= 0) & (F.col("fold") != f)))
-              .transform(featured.where(F.col("fold") == f)) for f in range(folds)]
-    scored.append(fit(featured.where(F.col("fold") >= 0)).transform(featured.where(F.col("fold") == -1)))
-    all_scored = scored[0]
-    for part in scored[1:]:
-        all_scored = all_scored.unionByName(part)
-    all_scored = all_scored.withColumn("score", vector_to_array("probability")[1])
+    # Rows with equal features and label count as one row with their number as weight:
+    # the same model from far fewer rows.
+    grouped = featured.where("fold >= 0").groupBy("fold", "label", *FEATURES) \
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(grouped).checkpoint()
+
+    def probability(fold: int) -> Column:
+        model = LogisticRegression(maxIter=20, regParam=0.0, weightCol="weight") \
+            .fit(examples.where(F.col("fold") != fold))
+        logit = F.lit(float(model.intercept))
+        for name, factor in zip(FEATURES, model.coefficients):
+            logit = logit + F.col(name) * float(factor)
+        return 1 / (1 + F.exp(-logit))
+
+    all_scored = featured.withColumn("score", F.coalesce(
+        *(F.when(F.col("fold") == fold, probability(fold)) for fold in range(-1, folds))))
 
     top = all_scored.groupBy(*_KEY, "pmid", "headings", "fold").agg(
         F.slice(F.array_sort(F.collect_list(F.struct(

@@ -12,7 +12,7 @@ from citeframe.operators import authors
 from citeframe.operators.projections import per_record
 from citeframe.operators.records import broadcast_if_small
 from citeframe.plans.citation_reports import DEFAULT_START_YEAR
-from citeframe.session import run_dir
+from citeframe.session import discard, job_dir, run_dir
 from citeframe.sources import csv_io, xml_records
 from citeframe.sources.tables import land, read_table
 
@@ -39,7 +39,7 @@ def baseline_since_year(spark: SparkSession, tables_dir: str, start_year: int =
     execution split a heavy year across writers and merge light ones, so the
     table has neither one huge task nor thousands of tiny files.
     """
-    path = out_path or f"{run_dir(spark, 'baseline_since_year')}/authors"
+    path = out_path or f"{job_dir(spark, 'baseline_since_year', tables_dir)}/authors"
     table = authors.filter_start_year(authors.author_table(read_table(spark, tables_dir, "citations")),
                                       start_year)
     table.hint("rebalance", "Year").write.mode("overwrite").partitionBy("Year").parquet(path)
@@ -63,17 +63,18 @@ def convert_shards(spark: SparkSession, records: DataFrame, out_dir: str) -> Dat
     pending = files if done is None else files.join(done.select("source_file"), "source_file", "left_anti")
     pending = pending.checkpoint()
     if not pending.isEmpty():
-        staged_path = f"{out_dir}/_staging/{run_dir(spark, 'convert').rsplit('/', 1)[-1]}"
+        staged_path = run_dir(spark, "convert_parsed")
         todo = records.join(broadcast_if_small(pending), "source_file", "left_semi")
         parsed = land(xml_records.parse_records(todo), staged_path)
         rows = authors.author_table(xml_records.well_formed(parsed), keep_record_key=True,
                                     collapse_copies=False).drop("record_no")
-        csv_io.write_csv(rows, data_path, mode="overwrite", partition_by=["source_file"],
+        csv_io.write_csv(rows.hint("rebalance", "source_file"), data_path, mode="overwrite", partition_by=["source_file"],
                          dynamic=True)
         xml_records.quarantine(parsed).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("source_file") \
             .parquet(f"{out_dir}/_quarantine")
         pending.write.mode("append").parquet(manifest_path)
+        discard(spark, staged_path)
     try:
         out = csv_io.read_csv(spark, data_path, SHARD_TABLE_SCHEMA)
     except AnalysisException:
@@ -84,7 +85,7 @@ def convert_shards(spark: SparkSession, records: DataFrame, out_dir: str) -> Dat
 def convert_update_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert every update file of the records table to its own CSV folder, resuming after a stop."""
     return convert_shards(spark, read_table(spark, tables_dir, "citation_records"),
-                          out_dir or run_dir(spark, "convert_shards"))
+                          out_dir or job_dir(spark, "convert_shards", tables_dir))
 
 
 def csv_export(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeframe.session import run_dir
+from citeframe.session import job_dir
 from citeframe.sources.tables import table_path
 from citeframe.streaming import citations, trials
 from citeframe.streaming.sources import (
@@ -21,7 +21,7 @@ from citeframe.streaming.sources import (
 def citation_stream_to_authors(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Stream the raw records into an author table kept current and restartable."""
-    out = out_dir or run_dir(spark, "citation_stream_to_authors")
+    out = out_dir or job_dir(spark, "citation_stream_to_authors", tables_dir)
     stream = read_parquet_stream(spark, table_path(tables_dir, "citation_records"),
                                  CITATION_RECORD_SCHEMA)
     citations.start_author_stream(stream, out).awaitTermination()
@@ -31,7 +31,7 @@ def citation_stream_to_authors(spark: SparkSession, tables_dir: str,
 def records_landed_per_day(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Stream the raw records into per-day counts of first landings of records and files."""
-    out = out_dir or run_dir(spark, "records_landed_per_day")
+    out = out_dir or job_dir(spark, "records_landed_per_day", tables_dir)
     stream = read_parquet_stream(spark, table_path(tables_dir, "citation_records"),
                                  CITATION_RECORD_SCHEMA)
     for query in citations.start_landing_counts(stream, out):
@@ -42,7 +42,7 @@ def records_landed_per_day(spark: SparkSession, tables_dir: str,
 def trial_pages_stream(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Stream fetched trial pages into a trials table, replacing a page on a newer fetch."""
-    out = out_dir or run_dir(spark, "trial_pages_stream")
+    out = out_dir or job_dir(spark, "trial_pages_stream", tables_dir)
     stream = read_parquet_stream(spark, table_path(tables_dir, "trial_pages"), TRIAL_PAGE_SCHEMA)
     trials.start_trial_stream(stream, out).awaitTermination()
     return trials.read_trial_stream_output(spark, out)

@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -74,3 +75,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/citeframe-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that all runs of ``job`` over ``source`` share, in any session.
+
+    A later run finds there what an earlier one finished, and resumes or replaces it.
+    """
+    # Spark gives every session a folder of its own inside the one that is configured.
+    session_dir = checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or session_dir.rsplit("/", 1)[0]
+    return f"{root.rstrip('/')}/citeframe-jobs/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def discard(spark: SparkSession, run_folder: str) -> None:
+    """Delete a folder that :func:`run_dir` named in this run, once nothing reads it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_folder)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -10,7 +10,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from citeframe.plans import exports, xml_reports
+from citeframe.plans import exports, streams, xml_reports
+from citeframe.session import job_dir
 from citeframe.sources import csv_io
 from citeframe.sources.tables import read_table
 from tests.conftest import assert_same_rows
@@ -72,3 +73,22 @@ def test_csv_round_trip_property(spark, tmp_path_factory, rows):
     csv_io.write_csv(df, folder)
     back = csv_io.read_csv(spark, folder, "a string, b string").collect()
     assert_same_rows(back, rows)
+
+
+def test_later_calls_resume_or_replace(spark, small_dir):
+    def stamps(folder):
+        return {os.path.join(at, name): os.path.getmtime(os.path.join(at, name))
+                for at, _, names in os.walk(folder) for name in names}
+
+    for job, name in ((exports.convert_update_shards, "convert_shards"),
+                      (streams.citation_stream_to_authors, "citation_stream_to_authors"),
+                      (streams.trial_pages_stream, "trial_pages_stream")):
+        first = job(spark, small_dir).collect()
+        folder = job_dir(spark, name, small_dir)
+        tables = {path: at for path, at in stamps(folder).items() if "_checkpoint" not in path}
+        assert tables
+        assert_same_rows(job(spark, small_dir).collect(), first)
+        assert {path: at for path, at in stamps(folder).items() if "_checkpoint" not in path} == tables
+    exports.baseline_since_year(spark, small_dir)
+    exports.baseline_since_year(spark, small_dir)
+    assert os.listdir(job_dir(spark, "baseline_since_year", small_dir)) == ["authors"]

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from citeframe.operators.authors import AUTHOR_COLUMNS, author_table
 from citeframe.plans import xml_reports
+from citeframe.session import job_dir
 from citeframe.sources import xml_files, xml_records
 from citeframe.sources.tables import land, read_table
+from tests.conftest import assert_same_rows
 from tests.xml_samples import (
     FOOTER, FULL_CITATION, FULL_CITATION_AUTHORS, FULL_CITATION_SHARED, HEADER, citation,
 )
@@ -318,3 +320,18 @@ def test_whole_shard_range_equals_well_formed_records(spark, data_root, folder):
                                               int(re.search(r"(\d+)\.xml", r.source_file).group(1)))
                for r in xml_reports.xml_scan(spark, tables).where("problem IS NULL OR problem != 'ill_formed'").collect()}
     assert shards == scanned
+
+
+def test_authors_straight_from_gzip_files(spark, small_dir, tmp_path):
+    rows = read_table(spark, small_dir, "citation_records").select("source_file", "record_no", "xml").distinct()
+    _write_files(rows.collect(), tmp_path, compress=True)
+    paths, out = f"{tmp_path}/*.gz", str(tmp_path / "out")
+    want = xml_reports.citations_from_xml(spark, small_dir)
+    assert_same_rows(xml_reports.authors_from_xml_files(spark, paths, out_dir=out).collect(), want.collect())
+    late = xml_reports.authors_from_xml_files(spark, paths, start_year=2010, out_dir=out)
+    assert late.count() == want.where("try_cast(Year AS INT) >= 2010").count()
+
+    bad = xml_reports.xml_record_quarantine(spark, small_dir).select("source_file", "record_no").collect()
+    kept = spark.read.parquet(f"{job_dir(spark, 'citations_from_xml', small_dir)}/quarantine")
+    assert bad
+    assert_same_rows(kept.select("source_file", "record_no").collect(), bad)
