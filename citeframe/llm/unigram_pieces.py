@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import sentencepiece
@@ -60,6 +61,8 @@ class DoubleArray:
             for key in keys:
                 self.check[start + key + 1] = node
                 waiting.append((start + key + 1, children[key]))
+        # Lists are read faster.  All 256 places after any base exist, so lookups need no bounds check.
+        self.base, self.check, self.value = self.base.tolist(), self.check.tolist(), self.value.tolist()
 
     def _grow(self, size: int) -> None:
         missing = size - len(self.check)
@@ -89,34 +92,35 @@ class UnigramModel:
         text = chunk.encode("utf-8", "replace")
         base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.scores
         size = len(text)
-        best: list[float | None] = [None] * (size + 1)
-        back: list[tuple[int, int]] = [(0, -1)] * (size + 1)
+        best = [-inf] * (size + 1)
+        origin, last = [0] * (size + 1), [-1] * (size + 1)
         best[0] = 0.0
         start = 0
         while start < size:
             first = text[start]
-            width = 1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4
-            so_far, node, single = best[start], 0, False
-            for at in range(start, size):
-                child = base[node] + text[at] + 1
-                if child >= len(check) or check[child] != node:
+            end = start + (1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4)
+            so_far, node, at, single = best[start], 0, start, False
+            for byte in text[start:]:
+                child = base[node] + byte + 1
+                if check[child] != node:
                     break
                 node = child
-                if value[node] >= 0:
-                    score = so_far + scores[value[node]]
-                    single = single or at + 1 - start == width
-                    if best[at + 1] is None or score > best[at + 1]:
-                        best[at + 1], back[at + 1] = score, (start, value[node])
-            end = start + width
-            if not single and (best[end] is None or so_far + self.unknown > best[end]):
-                best[end], back[end] = so_far + self.unknown, (start, -1)
+                at += 1
+                piece = value[node]
+                if piece >= 0:
+                    single = single or at == end
+                    score = so_far + scores[piece]
+                    if score > best[at]:
+                        best[at], origin[at], last[at] = score, start, piece
+            if not single and so_far + self.unknown > best[end]:
+                best[end], origin[end], last[end] = so_far + self.unknown, start, -1
             start = end
         ids: list[int] = []
         while size:
-            start, piece = back[size]
+            start, piece = origin[size], last[size]
             ids.extend([piece] if piece >= 0 else [self.bytes[b] for b in reversed(text[start:size])])
             size = start
-        return np.array(ids[::-1], np.int32).tobytes()
+        return array("i", reversed(ids)).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; the marker in front is dropped."""
