@@ -36,6 +36,9 @@ FULL_SHARE = 0.98
 # The search ends after this many sequences in a row that could not be emptied.
 PATIENCE = 8
 
+# The one special token that the vocabulary knows; its id follows the ranks.
+SPECIAL = "<|endoftext|>"
+
 # How the vocabulary's ranks expect text to be split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,7 +48,8 @@ def encoding(ranks_file: str) -> tiktoken.Encoding:
     """The byte-level encoding of a file of base64 tokens and ranks, read once a process."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={SPECIAL: len(ranks)})
 
 
 def default_ranks() -> str:
@@ -57,13 +61,13 @@ def token_pieces(texts: DataFrame, ranks_file: str | None = None) -> DataFrame:
 
     A text's ids and an end mark are one document.  If it is longer than ``CAPACITY``,
     its first piece takes what is left over from whole pieces.  A null text is empty;
-    names of special tokens in a text are ordinary text.
+    the special token written out in a text gets its own id.
     """
     ranks_file = ranks_file or default_ranks()
     kind = dict(texts.dtypes)["id"]
 
     def cut(key, text):
-        ids = np.array([*encoding(ranks_file).encode_ordinary(text or ""), END_OF_TEXT], "<u4")
+        ids = np.array([*encoding(ranks_file).encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4")
         starts = [0, *range(len(ids) % CAPACITY or CAPACITY, len(ids), CAPACITY)]
         ends = [*starts[1:], len(ids)]
         return key, [{"piece": at, "start": start, "length": end - start, "ids_crc32": zlib.crc32(ids[start:end])}

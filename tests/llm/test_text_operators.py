@@ -70,6 +70,13 @@ def test_pieces_pack_without_gaps(texts):
     assert [zlib.crc32(ids[s:s + n]) for s, n in zip(own["start"], own["length"])] == own["ids_crc32"].tolist()
 
 
+def test_ids_equal_those_of_the_tokenizers_library():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding = packing.encoding(packing.default_ranks())
+    for text in ("", "a\n\n  b\t\tc  ", "one <|endoftext|> two<|endoftext|>", "don't WE'LL é\u3000\x85 1\u0660² \U0001f600"):
+        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_jump_shards(spark, texts):
     def plain(key, shards):
         key, shard, after = key % 2**64, -1, 0
