@@ -72,9 +72,10 @@ def test_pieces_pack_without_gaps(texts):
 
 def test_ids_equal_those_of_the_tokenizers_library():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
     encoding = packing.encoding(packing.default_ranks())
     for text in ("", "a\n\n  b\t\tc  ", "one <|endoftext|> two<|endoftext|>", "don't WE'LL é\u3000\x85 1\u0660² \U0001f600"):
-        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoding.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_jump_shards(spark, texts):
