@@ -12,7 +12,10 @@ further left in the same text) is a repeat.  Steps:
    Each round puts one more symbol in front of every piece's suffix, takes the new
    order from the old by a stable sort of that column, and updates how far neighbours
    agree.  Neighbours that agree on ``LENGTH`` bytes hold a repeat.
-3. The repeats found are gathered per text, merged and cut.
+3. An anchor that occurs too often for one task is handled in parts.  Windows that are
+   the first of their kind in a part meet again in narrower groups, whose pieces agree
+   on 92 bytes and then on all 100, so no task holds more than ``PART`` pieces.
+4. The repeats found are gathered per text, merged and cut.
 
 Pieces have a fixed width, so the number of rounds does not depend on text length.
 Sorted columns stream from one shuffle, which takes the place of files kept between
@@ -26,6 +29,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +38,15 @@ from citeframe.llm.text import map_rows
 LENGTH = 100
 GRAM = 32
 REACH = LENGTH - GRAM  # bytes of a window that can lie before its anchor
-WIDTH = REACH + LENGTH
+
+# Pieces of one group that a task compares together.
+PART = 500_000
+
+# Windows of a piece start up to this many bytes before what the pieces of a group have in
+# common: around anchors, and in the two narrower groupings of anchors that fill several parts.
+REACHES = (REACH, 8, 0)
+
+PIECES = "id long, code long, gram long, place int, piece binary"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -96,16 +108,17 @@ def repeated_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeats(pieces: np.ndarray, starts: np.ndarray, ends: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Which windows of aligned pieces repeat one of a lesser rank.
 
-    ``pieces`` has one row of ``WIDTH`` bytes per piece, of which columns ``starts`` to
+    ``pieces`` has one row of equal width per piece, of which columns ``starts`` to
     ``ends`` are text.  The result has a column for each window start.
     """
-    count = len(pieces)
+    count, width = pieces.shape
+    reach = width - LENGTH
     columns = np.ascontiguousarray(pieces.T)
     order = np.arange(count)
     # differ[r]: the first column where the r-th suffix and the one before it differ.
-    differ = np.full(count + 1, WIDTH, np.int16)
-    found = np.zeros((count, REACH + 1), bool)
-    for column in range(WIDTH - 1, -1, -1):
+    differ = np.full(count + 1, width, np.int16)
+    found = np.zeros((count, reach + 1), bool)
+    for column in range(width - 1, -1, -1):
         symbols = columns[column][order]
         moved = np.argsort(symbols, kind="stable")
         symbols = symbols[moved]
@@ -116,7 +129,7 @@ def repeats(pieces: np.ndarray, starts: np.ndarray, ends: np.ndarray, ranks: np.
             spans[0::2], spans[1::2] = moved[same - 1] + 1, moved[same] + 1
             following[same] = np.minimum.reduceat(differ, spans)[0::2]
         order, differ = order[moved], following
-        if column > REACH:
+        if column > reach:
             continue
         whole = (starts[order] <= column) & (column + LENGTH <= ends[order])
         runs = np.flatnonzero(differ[:count] - column < LENGTH)
@@ -128,45 +141,108 @@ def repeats(pieces: np.ndarray, starts: np.ndarray, ends: np.ndarray, ranks: np.
     return found
 
 
-def repeated_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id, code, begin, end`` of the repeats in a stream of pieces sorted by ``gram``,
-    ``id`` and ``place``, handling all complete groups of a batch together."""
-    def search(rows: pa.Table) -> pa.RecordBatch:
-        grams, ids, places = (rows.column(c).to_numpy() for c in ("gram", "id", "place"))
-        before = np.minimum(places, REACH)
-        pieces = np.zeros((len(grams), WIDTH), np.uint8)
-        sizes = np.empty(len(grams), np.int64)
-        for at, piece in enumerate(rows.column("piece").to_pylist()):
-            start = REACH - before[at]
-            pieces[at, start:start + len(piece)] = np.frombuffer(piece, np.uint8)
-            sizes[at] = len(piece)
-        new = np.ones(len(grams), bool)
-        new[1:] = (grams[1:] != grams[:-1]) | (ids[1:] != ids[:-1]) | (places[1:] != places[:-1])
-        found = repeats(pieces, REACH - before, REACH - before + sizes, np.cumsum(new) - 1)
-        edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-        row, begin = np.nonzero(edges == 1)
-        end = np.nonzero(edges == -1)[1]
-        offset = places[row] - REACH
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids[row]), pa.array(rows.column("code").to_numpy()[row]),
-             pa.array((offset + begin).astype(np.int32)),
-             pa.array((offset + end - 1 + LENGTH).astype(np.int32))], ["id", "code", "begin", "end"])
+def complete_groups(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[tuple[pa.Table, bool]]:
+    """The groups of a stream sorted by ``gram``, all that end in a batch together.
 
+    A group of ``part`` rows or more comes in parts of its own, marked True.
+    """
     rest: list[pa.RecordBatch] = []
+    current, large = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
         grams = batch.column("gram").to_numpy()
         turns = np.flatnonzero(grams[1:] != grams[:-1]) + 1
-        if rest and rest[-1].column("gram")[-1].as_py() != grams[0]:
-            yield search(pa.Table.from_batches(rest))
-            rest = []
+        if grams[0] != current:
+            if rest:
+                yield pa.Table.from_batches(rest), large
+            rest, large = [], False
+        elif large and len(turns):
+            yield pa.Table.from_batches([*rest, batch.slice(0, turns[0])]), True
+            batch, turns = batch.slice(turns[0]), turns[1:] - turns[0]
+            rest, large = [], False
         if len(turns):
-            yield search(pa.Table.from_batches([*rest, batch.slice(0, turns[-1])]))
-            rest = []
-        rest.append(batch.slice(turns[-1] if len(turns) else 0))
+            yield pa.Table.from_batches([*rest, batch.slice(0, turns[-1])]), False
+            batch, rest = batch.slice(turns[-1]), []
+        rest.append(batch)
+        current = grams[-1]
+        if sum(held.num_rows for held in rest) >= part:
+            yield pa.Table.from_batches(rest), True
+            rest, large = [], True
     if rest:
-        yield search(pa.Table.from_batches(rest))
+        yield pa.Table.from_batches(rest), large
+
+
+def compare(rows: pa.Table, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Aligned pieces of ``rows``, where their text starts and ends, and their repeats."""
+    grams, ids, places = (rows.column(c).to_numpy() for c in ("gram", "id", "place"))
+    starts = reach - np.minimum(places, reach)
+    pieces = np.zeros((len(grams), reach + LENGTH), np.uint8)
+    ends = starts.copy()
+    for at, piece in enumerate(rows.column("piece").to_pylist()):
+        ends[at] += len(piece)
+        pieces[at, starts[at]:ends[at]] = np.frombuffer(piece, np.uint8)
+    new = np.ones(len(grams), bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (ids[1:] != ids[:-1]) | (places[1:] != places[:-1])
+    return pieces, starts, ends, repeats(pieces, starts, ends, np.cumsum(new) - 1)
+
+
+def repeated_stretches(batches: Iterator[pa.RecordBatch], reach: int, part: int) -> Iterator[pa.RecordBatch]:
+    """``id, code, begin, end`` of the repeats in a stream of pieces sorted by ``gram``,
+    ``id`` and ``place``; of a group in parts, the repeats within each part."""
+    for rows, _ in complete_groups(batches, part):
+        found = compare(rows, reach)[-1]
+        edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        row, begin = np.nonzero(edges == 1)
+        end = np.nonzero(edges == -1)[1]
+        offset = rows.column("place").to_numpy()[row] - reach
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(rows.column("id").to_numpy()[row]), pa.array(rows.column("code").to_numpy()[row]),
+             pa.array((offset + begin).astype(np.int32)),
+             pa.array((offset + end - 1 + LENGTH).astype(np.int32))], ["id", "code", "begin", "end"])
+
+
+def undecided_pieces(batches: Iterator[pa.RecordBatch], reach: int, narrower: int,
+                     part: int) -> Iterator[pa.RecordBatch]:
+    """Narrower pieces for the windows that are the first of their kind in one part of a
+    large group, keyed by what all windows of such a piece have in common."""
+    for rows, large in complete_groups(batches, part):
+        if not large:
+            continue
+        pieces, starts, ends, found = compare(rows, reach)
+        columns = np.arange(reach + 1)
+        open_windows = ~found & (starts[:, None] <= columns) & (columns + LENGTH <= ends[:, None])
+        for first in range(0, reach + 1, narrower + 1):
+            first = min(first, reach - narrower)
+            chosen = np.flatnonzero(open_windows[:, first:first + narrower + 1].any(axis=1))
+            common = [xxhash.xxh3_64_intdigest(pieces[at, first + narrower:first + LENGTH].tobytes()) for at in chosen]
+            texts = [pieces[at, max(starts[at], first):min(ends[at], first + narrower + LENGTH)].tobytes()
+                     for at in chosen]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows.column("id").to_numpy()[chosen]), pa.array(rows.column("code").to_numpy()[chosen]),
+                 pa.array(np.array(common, np.uint64).view(np.int64)),
+                 pa.array((rows.column("place").to_numpy()[chosen] - reach + first + narrower).astype(np.int32)),
+                 pa.array(texts, pa.binary())], ["id", "code", "gram", "place", "piece"])
+
+
+def find_stretches(pieces: DataFrame, part: int) -> DataFrame:
+    """``id, code, begin, end`` of all repeats among ``pieces`` with equal ``gram``.
+
+    Both uses of a grouping read one shuffle.  The last grouping needs no parts: of equal
+    windows it gets one for each part before.
+    """
+    found = None
+    for reach, narrower in zip(REACHES, (*REACHES[1:], None)):
+        grouped = pieces.repartition("gram").sortWithinPartitions("gram", "id", "place")
+        size = part if narrower is not None else 2**62
+        here = grouped.mapInArrow(lambda batches, reach=reach, size=size: repeated_stretches(batches, reach, size),
+                                  "id long, code long, begin int, end int")
+        found = here if found is None else found.unionByName(here)
+        if narrower is not None:
+            pieces = grouped.mapInArrow(
+                lambda batches, reach=reach, narrower=narrower: undecided_pieces(batches, reach, narrower, part),
+                PIECES)
+    return found
 
 
 def merged(stretches: list | None) -> list[tuple[int, int]]:
@@ -180,13 +256,14 @@ def merged(stretches: list | None) -> list[tuple[int, int]]:
     return [tuple(run) for run in runs]
 
 
-def cut_repeats(texts: DataFrame, schema: str, row: Callable) -> DataFrame:
+def cut_repeats(texts: DataFrame, schema: str, row: Callable, part: int = PART) -> DataFrame:
     """Apply ``row(*columns, kept, removed, spans)`` to every row of ``texts``.
 
     ``texts`` has an integer ``id``, a ``text`` and any other columns; ``row`` gets them
     in order, the text as UTF-8 bytes, then the bytes that are left, how many were
     removed and in how many runs, and returns a row of ``schema``.  A null text counts
     as empty.  Rows that repeat an id and text are one text; a null id comes last.
+    ``part`` bounds the pieces that a task compares together, not what is found.
     """
     order = texts.columns
     names = [name for name in order if name not in ("id", "text")]
@@ -222,10 +299,8 @@ def cut_repeats(texts: DataFrame, schema: str, row: Callable) -> DataFrame:
         .select("id", "code", F.lit(0).alias("begin"), "end")
 
     # Both joins take the same columns of the texts, so Spark shuffles the texts once.
-    stretches = rows.join(places, ["id", "code"]) \
-        .mapInArrow(pieces, "id long, code long, gram long, place int, piece binary") \
-        .repartition("gram").sortWithinPartitions("gram", "id", "place") \
-        .mapInArrow(repeated_stretches, "id long, code long, begin int, end int").unionByName(copies) \
+    stretches = find_stretches(rows.join(places, ["id", "code"]).mapInArrow(pieces, PIECES), part) \
+        .unionByName(copies) \
         .groupBy("id", "code").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
 
     def cut(text, others, stretches):

@@ -43,20 +43,41 @@ def test_near_duplicates(texts, spark):
     assert near_duplicates.near_duplicates(texts.where("false")).count() == 0
 
 
-def test_repeats_are_cut(texts):
-    rows = sorted({(r.id if r.id is not None else 99, r.text or "") for r in texts.collect()})
+def without_repeats(rows: list[tuple[int, str]]) -> dict[int, bytes]:
+    """What is left of each text, by looking up every window."""
     seen: dict[bytes, tuple] = {}
     for key, text in rows:
         data = text.encode()
         for at in range(len(data) - 99):
             seen.setdefault(data[at:at + 100], (key, at))
-    want = {}
+    left = {}
     for key, text in rows:
         data = text.encode()
         gone = {i for at in range(len(data) - 99) if seen[data[at:at + 100]] < (key, at) for i in range(at, at + 100)}
-        want[key] = bytes(b for i, b in enumerate(data) if i not in gone)
+        left[key] = bytes(b for i, b in enumerate(data) if i not in gone)
+    return left
+
+
+def test_repeats_are_cut(texts):
+    rows = sorted({(r.id if r.id is not None else 99, r.text or "") for r in texts.collect()})
     got = repeated_text.cut_repeats(texts, "id long, kept binary", lambda key, text, kept, removed, runs: (key, kept))
-    assert {r.id if r.id is not None else 99: bytes(r.kept) for r in got.collect()} == want
+    assert {r.id if r.id is not None else 99: bytes(r.kept) for r in got.collect()} == without_repeats(rows)
+
+
+def test_repeats_of_frequent_passages_are_cut_in_parts(spark):
+    passage, draw = prose(7, 40), random.Random(8)
+    rows = []
+    for key in range(120):
+        start = draw.randrange(60)
+        shared = passage[start:start + draw.choice((95, 100, 101, 130, 200))]
+        rows.append((key, prose(key % 50 + 100, 12) + shared + prose(key % 30 + 200, 12)))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        got = repeated_text.cut_repeats(spark.createDataFrame(rows, "id long, text string"), "id long, kept binary",
+                                        lambda key, text, kept, removed, runs: (key, kept), part=10).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.id: bytes(r.kept) for r in got} == without_repeats(rows)
 
 
 def test_pieces_pack_without_gaps(texts):
