@@ -258,7 +258,7 @@ def text_search(citations: DataFrame, words: Sequence[str], first_year: int,
     an abstract section, a keyword or a heading name, within a year range.
 
     The words are literals in the predicate, so the search is a filter inside
-    each task: no join and no shuffle.
+    each task.  Only the keys of hits are shuffled, to drop those of files that landed twice.
     """
     words = [w.lower() for w in words]
     if not words:
@@ -268,7 +268,6 @@ def text_search(citations: DataFrame, words: Sequence[str], first_year: int,
     for w in words:
         all_found = all_found & F.exists(text, _contains(w))
     year = publication_year(F.col("Article"))
-    hits = drop_landing_copies(citations).where(year.between(first_year, last_year) & all_found)
-    return hits.select(
+    return citations.where(year.between(first_year, last_year) & all_found).select(
         *_KEY, F.col("PMID._VALUE").alias("pmid"), F.col("PMID._Version").alias("version"),
-        year.cast("int").alias("year"))
+        year.cast("int").alias("year")).dropDuplicates(list(_KEY))

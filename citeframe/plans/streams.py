@@ -34,8 +34,7 @@ def records_landed_per_day(spark: SparkSession, tables_dir: str,
     out = out_dir or job_dir(spark, "records_landed_per_day", tables_dir)
     stream = read_parquet_stream(spark, table_path(tables_dir, "citation_records"),
                                  CITATION_RECORD_SCHEMA)
-    for query in citations.start_landing_counts(stream, out):
-        query.awaitTermination()
+    citations.start_landing_counts(stream, out).awaitTermination()
     return citations.read_landing_counts(spark, out)
 
 

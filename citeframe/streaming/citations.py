@@ -1,10 +1,10 @@
 """Streaming ingestion of raw citation records.
 
 Records arrive in landing order; files may land late, and may land twice.
-A record ``(source_file, record_no)`` seen before adds nothing: the stream's
-deduplication state remembers every key (kept in the state store, which spills
-to disk), so a second landing is dropped however late it comes, and no record
-is ever dropped for being late.
+A record ``(source_file, record_no)`` seen before adds nothing, however late it
+comes, and no record is ever dropped for being late.  The author stream remembers
+every key in the state store, which spills to disk; the landing counts keep landing
+times in a table and take the earliest.
 """
 
 from __future__ import annotations
@@ -53,36 +53,30 @@ def read_author_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/authors").select(*RECORD_KEY, *AUTHOR_COLUMNS)
 
 
-def start_landing_counts(records: DataFrame, out_dir: str,
-                         available_now: bool = True) -> list[StreamingQuery]:
-    """Maintain per-day counts of first landings of records and of files.
+def start_landing_counts(records: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``<out_dir>/landings`` current: when each record landed, by micro-batch.
 
-    Two queries, each a deduplication (on the record key, or on the file)
-    followed by a count per landing day in complete mode; each micro-batch
-    replaces the count table, so a replay rewrites the same table.
+    A micro-batch adds its records' least landing times, and a replay rewrites the
+    same folder.  Records that land again or out of order are settled on reading, so
+    the query holds no state.
     """
-    day = F.to_date("landed_at").alias("day")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.groupBy(*RECORD_KEY).agg(F.min("landed_at").alias("landed_at")),
+                     f"{out_dir}/landings", batch_id)
 
-    def sink(name: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        return write
-
-    queries = []
-    for name, key in (("records_per_day", RECORD_KEY), ("files_per_day", ["source_file"])):
-        counts = records.dropDuplicates(key).groupBy(day).agg(F.count(F.lit(1)).alias("n"))
-        writer = counts.writeStream.outputMode("complete").foreachBatch(sink(name)) \
-            .option("checkpointLocation", f"{out_dir}/_checkpoint_{name}")
-        writer = writer.trigger(availableNow=True) if available_now else \
-            writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
-    return queries
+    writer = records.select(*RECORD_KEY, "landed_at").writeStream.foreachBatch(write) \
+        .option("checkpointLocation", f"{out_dir}/_checkpoint_landings")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def read_landing_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The per-day landing counts kept by :func:`start_landing_counts`."""
-    recs = spark.read.parquet(f"{out_dir}/records_per_day").withColumnRenamed("n", "n_records")
-    files = spark.read.parquet(f"{out_dir}/files_per_day").withColumnRenamed("n", "n_files")
-    return recs.join(files, "day", "full").select(
-        "day", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
-        F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"))
+    """Records and files per day of their earliest landing, from :func:`start_landing_counts`."""
+    records = spark.read.parquet(f"{out_dir}/landings").groupBy(*RECORD_KEY) \
+        .agg(F.min("landed_at").alias("landed_at"))
+    files = records.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    none, one = F.lit(0), F.lit(1)
+    return records.select("landed_at", one.alias("record"), none.alias("file")) \
+        .unionAll(files.select("landed_at", none.alias("record"), one.alias("file"))) \
+        .groupBy(F.to_date("landed_at").alias("day")) \
+        .agg(F.sum("record").alias("n_records"), F.sum("file").alias("n_files"))

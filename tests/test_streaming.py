@@ -50,12 +50,15 @@ def test_landing_counts_restart(spark, small_dir, tmp_path):
 
     def run():
         stream = spark.readStream.schema(CITATION_RECORD_SCHEMA).option("maxFilesPerTrigger", 3).parquet(landing)
-        for q in citations.start_landing_counts(stream, out):
-            q.awaitTermination()
+        citations.start_landing_counts(stream, out).awaitTermination()
 
     run()
     _land_files(records.where(F.col("source_file").isin(files[half:])), landing, "source_file")
+    # Made up for the test: one file's first landing reaches the stream last.
+    early = records.where(F.col("source_file") == files[0]).withColumn("landed_at", F.expr("landed_at - INTERVAL 9 DAYS"))
+    _land_files(early, landing, "source_file")
     run()
+    records = records.unionByName(early)
     got = citations.read_landing_counts(spark, out)
     firsts = records.groupBy("source_file", "record_no").agg(F.min("landed_at").alias("t"))
     want_records = {r.d: r.n for r in firsts.groupBy(F.to_date("t").alias("d")).count()
