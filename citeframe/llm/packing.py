@@ -7,7 +7,8 @@ squared fills, so emptier sequences drain until they are gone.
 
 Pieces are packed in groups of bounded size.  What lies in the few sequences that a
 group leaves partly empty is packed again with that of other groups, until one group
-holds the rest.
+holds the rest.  If many stay partly empty, as when all pieces are longer than half a
+sequence, only the emptiest are packed again, so that the rest shrinks every time.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ GROUP = 20_000
 # A sequence filled less than this after the search is packed again with others.
 FULL_SHARE = 0.98
 
+# A group passes on at most this share of its pieces.
+AGAIN_SHARE = 0.5
+
 # The search ends after this many sequences in a row that could not be emptied.
 PATIENCE = 8
 
@@ -152,11 +156,12 @@ def drain(sizes: list[int], bins: list[list[int]]) -> list[list[int]]:
     return [members for members in bins if members]
 
 
-def pack(pieces: DataFrame) -> DataFrame:
+def pack(pieces: DataFrame, group_size: int = GROUP) -> DataFrame:
     """``pieces`` (with a ``length`` up to ``CAPACITY``) with ``sequence_id`` and ``offset``.
 
     Offsets in a sequence have no gaps; sequence ids are distinct but otherwise
-    arbitrary.  Columns of these names, and ``_group``, are replaced.
+    arbitrary.  Columns of these names, and ``_group``, are replaced.  About
+    ``group_size`` pieces are packed together.
     """
     checkpoint_dir(pieces.sparkSession)
     schema = pieces.drop("sequence_id", "offset", "_group").schema.add("sequence_id", "long") \
@@ -175,14 +180,17 @@ def pack(pieces: DataFrame) -> DataFrame:
             fills = np.bincount(bin_of, lengths, len(bins)).astype(np.int64)
             group["sequence_id"] = (number << 56) + (int(key[0]) << 20) + bin_of
             group["offset"] = np.cumsum(lengths) - lengths - (np.cumsum(fills) - fills)[bin_of]
-            group["_open"] = (fills < FULL_SHARE * CAPACITY)[bin_of]
+            emptiest = np.argsort(fills, kind="stable")
+            again = np.empty(len(bins), bool)
+            again[emptiest] = np.cumsum(np.array(counts)[emptiest]) <= AGAIN_SHARE * len(group)
+            group["_open"] = (again & (fills < FULL_SHARE * CAPACITY))[bin_of]
             return group[columns]
         return placed
 
     done: list[DataFrame] = []
     rest, number = pieces.select(*columns[:-3]).checkpoint(), 0
     while True:
-        groups = max(1, -(-rest.count() // GROUP))
+        groups = max(1, -(-rest.count() // group_size))
         packed = rest.withColumn("_group", F.pmod(spread, F.lit(groups))) \
             .groupBy("_group").applyInPandas(place(number), schema).checkpoint()
         if groups == 1:

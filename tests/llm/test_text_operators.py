@@ -91,6 +91,18 @@ def test_pieces_pack_without_gaps(texts):
     assert [zlib.crc32(ids[s:s + n]) for s, n in zip(own["start"], own["length"])] == own["ids_crc32"].tolist()
 
 
+def test_pieces_that_cannot_share_a_sequence_are_all_packed(spark):
+    draw = random.Random(4)
+    long = [draw.randrange(1050, 1400) for _ in range(300)]
+    for lengths, least in ((long, 300), (long + [600] * 100, 300), ([1100] * 100 + [300] * 600, 150)):
+        pieces = spark.createDataFrame(list(enumerate(lengths)), "id long, length long")
+        placed = packing.pack(pieces, group_size=50).toPandas().sort_values(["sequence_id", "offset"])
+        assert dict(zip(placed["id"], placed["length"])) == dict(enumerate(lengths)) and len(placed) == len(lengths)
+        ends = placed.groupby("sequence_id")["length"].cumsum()
+        assert (ends - placed["length"] == placed["offset"]).all() and ends.max() <= packing.CAPACITY
+        assert least <= placed["sequence_id"].nunique() <= 1.05 * least
+
+
 def test_ids_equal_those_of_the_tokenizers_library():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
