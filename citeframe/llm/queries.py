@@ -79,6 +79,6 @@ def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The unigram piece ids of every document."""
+    """The unigram piece ids of every document, and the digest of the text they decode to."""
     texts = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
-    return unigram_pieces.encode_pieces(texts).withColumnRenamed("id", "doc_id")
+    return unigram_pieces.encode_and_decode(texts).withColumnRenamed("id", "doc_id")

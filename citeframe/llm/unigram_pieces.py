@@ -8,6 +8,7 @@ in front of the text.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from array import array
@@ -83,7 +84,9 @@ class UnigramModel:
         plain = [i for i in ids if not (source.is_byte(i) or source.is_control(i) or source.is_unknown(i)
                                         or source.is_unused(i))]
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if source.is_byte(i)}
-        self.byte_of = {i: byte for byte, i in self.bytes.items()}
+        self.written = [piece.encode() for piece in self.pieces]
+        for byte, i in self.bytes.items():
+            self.written[i] = bytes([byte])
         self.trie = DoubleArray({self.pieces[i].encode(): i for i in plain})
         self.unknown = min(self.scores[i] for i in plain) - UNKNOWN_PENALTY
 
@@ -124,14 +127,24 @@ class UnigramModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; the marker in front is dropped."""
-        raw = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].encode() for i in ids)
-        return raw.decode("utf-8", "replace").replace(MARK, " ")[1:]
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")[1:]
+
+
+@lru_cache(maxsize=1)
+def read_model(model_file: str) -> UnigramModel:
+    """The model of a file, read once a process."""
+    return UnigramModel(model_file)
 
 
 @lru_cache(maxsize=1)
 def cutter(model_file: str) -> WordCache:
     """The pieces of chunks, remembered for all tasks of a process."""
-    return WordCache(UnigramModel(model_file).cut, 1_000_000)
+    return WordCache(read_model(model_file).cut, 1_000_000)
+
+
+def piece_ids(text: str | None, model_file: str) -> np.ndarray:
+    chunks = CHUNK.findall(MARK + text.replace(" ", MARK)) if text else []
+    return np.frombuffer(b"".join(map(cutter(model_file).__getitem__, chunks)), np.int32)
 
 
 def default_model() -> str:
@@ -148,14 +161,27 @@ def encode_pieces(texts: DataFrame, model_file: str | None = None) -> DataFrame:
     kind = dict(texts.dtypes)["id"]
 
     def encode(key, text):
-        cache = cutter(model_file)
-        chunks = CHUNK.findall(MARK + text.replace(" ", MARK)) if text else []
-        ids = np.frombuffer(b"".join(map(cache.__getitem__, chunks)), np.int32)
+        ids = piece_ids(text, model_file)
         return key, len(ids), ids
 
     return map_rows(texts.select("id", "text"), f"id {kind}, n_pieces long, piece_ids array<int>", encode)
 
 
+def encode_and_decode(texts: DataFrame, model_file: str | None = None) -> DataFrame:
+    """The columns of ``encode_pieces``, and ``decoded_sha256`` of the text that the ids
+    decode to.  Both ways run in one process, which holds the model once."""
+    model_file = model_file or default_model()
+    kind = dict(texts.dtypes)["id"]
+
+    def there_and_back(key, text):
+        ids = piece_ids(text, model_file)
+        decoded = read_model(model_file).decode(ids.tolist())
+        return key, len(ids), ids, hashlib.sha256(decoded.encode()).hexdigest()
+
+    return map_rows(texts.select("id", "text"), f"id {kind}, n_pieces long, piece_ids array<int>, "
+                    "decoded_sha256 string", there_and_back)
+
+
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """``id`` and ``text`` for each row of ``encoded`` (``id``, ``piece_ids``); null gives ''."""
     model = UnigramModel(model_file or default_model())

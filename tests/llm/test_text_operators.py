@@ -5,16 +5,18 @@ All texts, labels and conversations here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from citeframe.llm import (
-    near_duplicates, packing, preferences, quality_rules, repeated_text, resampling, sharding, syncmers,
+    near_duplicates, packing, preferences, quality_rules, queries, repeated_text, resampling, sharding, syncmers,
     toxicity, unigram_pieces,
 )
 from pyspark.sql import functions as F
@@ -172,6 +174,13 @@ def test_pieces_have_the_best_score_and_decode(texts):
         r.text or "" for r in texts.collect())
 
 
+def test_pieces_of_documents_decode_to_their_text(spark, odd_dir):
+    documents = spark.read.parquet(f"{odd_dir}/documents.parquet").collect()
+    decoded = [(r.doc_id, r.decoded_sha256) for r in queries.document_pieces(spark, odd_dir).collect()]
+    assert Counter(decoded) == Counter(
+        (r.doc_id, hashlib.sha256((r.text or "").replace("▁", " ").encode()).hexdigest()) for r in documents)
+
+
 def test_syncmer_likeness(texts):
     marked = syncmers.with_fingerprint(texts, "text", "print")
     pairs = marked.alias("a").join(marked.where("id = 1").select(F.col("print").alias("first")))
