@@ -99,9 +99,10 @@ def language_references(texts: DataFrame) -> dict[str, np.ndarray]:
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
                 sums[lang] = sums.get(lang, 0) + histogram(text, split_words(text.lower()))
-        yield pd.DataFrame({"lang": [lang for lang in sums for _ in range(HISTOGRAM)],
-                            "slot": list(range(HISTOGRAM)) * len(sums),
-                            "n": np.concatenate([*sums.values(), []]).astype(np.int64)})
+        if sums:  # an empty frame would have no text column to convert
+            yield pd.DataFrame({"lang": [lang for lang in sums for _ in range(HISTOGRAM)],
+                                "slot": list(range(HISTOGRAM)) * len(sums),
+                                "n": np.concatenate([*sums.values()]).astype(np.int64)})
 
     slots = texts.where("text IS NOT NULL").select("text", F.coalesce("lang", F.lit("")).alias("lang")) \
         .mapInPandas(pooled, "lang string, slot int, n long") \

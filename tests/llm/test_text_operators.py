@@ -199,3 +199,12 @@ def test_preference_prompt_is_the_common_start(spark):
     assert [tuple(s) for s in found[1].chosen] == [("<|assistant|>\nyes<|end|>\n", True)]
     assert [s.trained for s in found[1].rejected] == [True, False]
     assert found[2].n_prompt_turns == 0 and found[2].rejected == []
+
+
+def test_quality_rules_take_tables_and_tasks_without_rows(spark):
+    one = spark.createDataFrame([(1, prose(4, 60), "en")], "id long, text string, lang string")
+    assert quality_rules.language_references(one.where("false")) == {}
+    spread = one.repartition(3)
+    references = quality_rules.language_references(spread)
+    assert references["en"].sum() > 0
+    assert quality_rules.judge_quality(spread, references).count() == 1
