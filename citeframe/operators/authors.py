@@ -65,10 +65,9 @@ def author_table(citations: DataFrame, keep_record_key: bool = False,
     per non-null author, and a collective author keeps a row with null names.
     Distinct records are all kept, even when their content is equal.  With
     ``keep_record_key`` the result starts with ``source_file`` and ``record_no``.
-    Landing copies are dropped without moving rows (see
-    :func:`~citeframe.operators.records.drop_landing_copies`), so the chain has
-    no shuffle; callers that already hold one row per record can skip that step
-    with ``collapse_copies=False``.
+    Only rows of files with landing copies are shuffled, to drop the copies (see
+    :func:`~citeframe.operators.records.drop_landing_copies`); callers that already
+    hold one row per record can skip that step with ``collapse_copies=False``.
     """
     if collapse_copies:
         citations = drop_landing_copies(citations)

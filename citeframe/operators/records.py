@@ -2,8 +2,8 @@
 
 A citation *record* is identified by ``(source_file, record_no)``.  A file that
 landed twice gives identical copies of its rows; every operator that reports per
-record drops those copies first, with :func:`drop_landing_copies`, which moves
-no wide rows through a shuffle.
+record drops those copies first, with :func:`drop_landing_copies`, which shuffles
+only the rows of files that hold copies.
 """
 
 from __future__ import annotations

@@ -48,13 +48,15 @@ def test_flatten_routes_agree_on_single_record_ids(spark, odd_dir):
     assert in_row == by_key
 
 
-def test_author_table_moves_no_wide_rows(spark, odd_dir):
-    plan = author_table(read_table(spark, odd_dir, "citations"))._jdf.queryExecution() \
-        .executedPlan().toString()
-    wide_side = plan.split("BroadcastExchange")[0]
-    assert "Generate explode" in wide_side
-    assert "Exchange" not in wide_side
-    assert "EvalPython" not in plan
+def test_author_table_moves_only_rows_of_files_with_copies(spark, odd_dir):
+    citations = read_table(spark, odd_dir, "citations")
+    plan = author_table(citations)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "EvalPython" not in plan
+    shuffles = [line for line in plan.split("\n") if "Exchange" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(source_file" in shuffles[0]
+    once = author_table(citations.dropDuplicates(["source_file", "record_no"]).checkpoint())
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan and "Exchange" not in plan
 
 
 def _read_schemas(df) -> str:
