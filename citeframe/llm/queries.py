@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeframe.llm import (
-    near_duplicates, packing, quality_rules, repeated_text, resampling, sharding, toxicity, unigram_pieces,
+    fill_in_middle, near_duplicates, packing, prefix_trie, quality_rules, repeated_text, resampling, sharding,
+    toxicity, unigram_pieces,
 )
 
 SHARDS = 16
@@ -82,3 +83,24 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unigram piece ids of every document, and the digest of the text they decode to."""
     texts = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     return unigram_pieces.encode_and_decode(texts).withColumnRenamed("id", "doc_id")
+
+
+def conversation_trie(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, each rebuilt on the head of another: a hash
+    of its id says how many turns (0 to 8) it takes from the first conversation of its
+    block of five."""
+    turns = read(spark, sf_dir, "conversations").select(F.col("conv_id").alias("id"), "turn", "role", "text")
+    plan = turns.select("id").distinct().select(
+        "id", (F.col("id") - F.pmod("id", F.lit(5))).alias("base"),
+        (F.crc32(F.col("id").cast("string").cast("binary")) % 9).alias("head"))
+    return prefix_trie.prefix_trie(turns, plan).select(
+        F.col("id").alias("conv_id"), "depth", F.col("parent_id").alias("parent_conv_id"),
+        F.col("n_members").alias("n_convs"), "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), "ends_sha256")
+
+
+def rearranged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document cut in three and rearranged for fill-in-the-middle training, with
+    digests of the result and of the text restored from it."""
+    texts = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return fill_in_middle.with_digests(fill_in_middle.fill_in_middle(texts)).withColumnRenamed("id", "doc_id")
