@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeframe.llm import (
-    fill_in_middle, near_duplicates, packing, prefix_trie, quality_rules, repeated_text, resampling, sharding,
-    toxicity, unigram_pieces,
+    fill_in_middle, log_bilinear, near_duplicates, packing, prefix_trie, quality_rules, repeated_text, resampling,
+    sharding, toxicity, unigram_pieces,
 )
 
 SHARDS = 16
@@ -104,3 +104,12 @@ def rearranged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     digests of the result and of the text restored from it."""
     texts = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     return fill_in_middle.with_digests(fill_in_middle.fill_in_middle(texts)).withColumnRenamed("id", "doc_id")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document by the log-bilinear model and by word counts; a
+    tenth of the documents, chosen by id, is held out of the training."""
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10
+    texts = read(spark, sf_dir, "documents").select(
+        F.col("doc_id").alias("id"), "text", (remainder == 0).alias("held_out"))
+    return log_bilinear.score_texts(texts).withColumnRenamed("id", "doc_id")
