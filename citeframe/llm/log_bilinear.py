@@ -19,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -104,8 +105,13 @@ class Vocabulary:
 
 def vocabulary(counts: DataFrame, held: int = HELD) -> Vocabulary:
     """The vocabulary of ``counts`` (``word``, ``n``).  What reaches the driver is bounded:
-    ``held`` words, and totals of ``ENDINGS`` classes."""
-    top = counts.orderBy(F.desc("n"), "word").limit(held).collect()
+    up to ``held`` words, and totals of ``ENDINGS`` classes.
+
+    Words are taken by level of frequency (steps of 2 %), as many whole levels as fit."""
+    level = F.floor(F.log("n") * 50)
+    sizes = sorted(counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True)
+    fitting = [row["level"] for row, words in zip(sizes, accumulate(row["words"] for row in sizes)) if words <= held]
+    top = sorted(counts.where(level >= fitting[-1]).collect(), key=lambda row: (-row["n"], row["word"])) if fitting else []
     words = [bytes(row["word"]) for row in top]
     own = min(OWN_CLASS, len(words))
     class_tokens, class_words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
