@@ -14,7 +14,7 @@ from citeframe.operators.records import broadcast_if_small
 from citeframe.plans.citation_reports import DEFAULT_START_YEAR
 from citeframe.session import discard, job_dir, run_dir
 from citeframe.sources import csv_io, xml_records
-from citeframe.sources.tables import land, read_table
+from citeframe.sources.tables import land, publish, read_table
 
 AUTHOR_TABLE_SCHEMA = ", ".join(f"{c} STRING" for c in authors.AUTHOR_COLUMNS)
 SHARD_TABLE_SCHEMA = f"source_file STRING, {AUTHOR_TABLE_SCHEMA}"
@@ -34,52 +34,70 @@ def baseline_since_year(spark: SparkSession, tables_dir: str, start_year: int =
     """The author table of the whole baseline corpus from ``start_year`` on,
     persisted as a Parquet table partitioned by ``Year``.
 
-    A rerun replaces the table.  Partitioning by year lets later jobs that
-    filter on years read only those folders; the rebalance hint lets adaptive
-    execution split a heavy year across writers and merge light ones, so the
-    table has neither one huge task nor thousands of tiny files.
+    A rerun offers a new version in place of the earlier one, which results that were
+    returned before can still read (see :func:`~citeframe.sources.tables.publish`).
+    Partitioning by year lets later jobs that filter on years read only those folders;
+    the rebalance hint lets adaptive execution split a heavy year across writers and
+    merge light ones, so the table has neither one huge task nor thousands of tiny files.
     """
-    path = out_path or f"{job_dir(spark, 'baseline_since_year', tables_dir)}/authors"
+    folder = out_path or f"{job_dir(spark, 'baseline_since_year', tables_dir)}/authors"
     table = authors.filter_start_year(authors.author_table(read_table(spark, tables_dir, "citations")),
                                       start_year)
-    table.hint("rebalance", "Year").write.mode("overwrite").partitionBy("Year").parquet(path)
+    path = publish(table.hint("rebalance", "Year"), folder, ("Year",))
     return spark.read.schema(AUTHOR_TABLE_SCHEMA).parquet(path).select(*authors.AUTHOR_COLUMNS)
 
 
+def file_contents(records: DataFrame) -> DataFrame:
+    """Per file, the number of its records and a checksum over them; a file landed twice
+    counts once, and neither order nor landing time matters."""
+    once = records.select("source_file", "record_no", F.xxhash64("record_no", "xml").alias("_hash")).distinct()
+    return once.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_records"),
+                                           F.bit_xor("_hash").alias("checksum"))
+
+
 def convert_shards(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     """Convert every update file to its own CSV folder of author rows, in one job.
 
-    Layout under ``out_dir``: ``data/source_file=<name>/`` (one CSV folder per
-    file), ``_quarantine/`` (ill-formed or badly typed records) and
-    ``_manifest/`` (files already converted).  Only files missing from the
-    manifest are converted; their folders are replaced with dynamic partition
-    overwrite, which moves each folder into place whole at commit, so a folder
-    is complete or absent.  A file with no author rows is still recorded as
-    converted.  Returns the author rows of all converted files.
+    Layout under ``out_dir``: ``data/source_file=<name>/version=<n>/`` (one CSV folder per
+    file), ``_quarantine/`` (ill-formed or badly typed records, by file and version) and
+    ``_manifest/`` (files already converted, with the number and checksum of their
+    records).  A file is converted if the manifest lacks it or lists other contents; its
+    rows then form the file's next version.  Folders are moved into place whole at commit,
+    so each is complete or absent, and results returned earlier still read the versions
+    they were made from.  A file with no author rows is still recorded as converted.
+    Returns the author rows of the newest version of all converted files.
     """
     data_path, manifest_path = f"{out_dir}/data", f"{out_dir}/_manifest"
-    files = records.select("source_file").distinct()
+    key = ["source_file", "version"]
+    contents = file_contents(records)
     done = _read_if_exists(spark, manifest_path)
-    pending = files if done is None else files.join(done.select("source_file"), "source_file", "left_anti")
+    if done is None:
+        pending = contents.withColumn("version", F.lit(1))
+    else:
+        known = done.groupBy("source_file").agg(F.max(F.struct("version", "n_records", "checksum")).alias("_known"))
+        same = (F.col("_known.n_records") == F.col("n_records")) & (F.col("_known.checksum") == F.col("checksum"))
+        pending = contents.join(known, "source_file", "left").where(~F.coalesce(same, F.lit(False))).select(
+            *contents.columns, (F.coalesce("_known.version", F.lit(0)) + 1).alias("version"))
     pending = pending.checkpoint()
     if not pending.isEmpty():
         staged_path = run_dir(spark, "convert_parsed")
-        todo = records.join(broadcast_if_small(pending), "source_file", "left_semi")
-        parsed = land(xml_records.parse_records(todo), staged_path)
+        versions = broadcast_if_small(pending.select(*key))
+        parsed = land(xml_records.parse_records(records.join(versions, "source_file", "left_semi")), staged_path)
         rows = authors.author_table(xml_records.well_formed(parsed), keep_record_key=True,
-                                    collapse_copies=False).drop("record_no")
-        csv_io.write_csv(rows.hint("rebalance", "source_file"), data_path, mode="overwrite", partition_by=["source_file"],
+                                    collapse_copies=False).drop("record_no").join(versions, "source_file")
+        csv_io.write_csv(rows.hint("rebalance", "source_file"), data_path, mode="overwrite", partition_by=key,
                          dynamic=True)
-        xml_records.quarantine(parsed).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("source_file") \
-            .parquet(f"{out_dir}/_quarantine")
+        xml_records.quarantine(parsed).join(versions, "source_file").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(*key).parquet(f"{out_dir}/_quarantine")
         pending.write.mode("append").parquet(manifest_path)
         discard(spark, staged_path)
     try:
-        out = csv_io.read_csv(spark, data_path, SHARD_TABLE_SCHEMA)
+        out = csv_io.read_csv(spark, data_path, f"{SHARD_TABLE_SCHEMA}, version INT")
     except AnalysisException:
-        out = spark.createDataFrame([], SHARD_TABLE_SCHEMA)
-    return out.select("source_file", *authors.AUTHOR_COLUMNS)
+        return spark.createDataFrame([], SHARD_TABLE_SCHEMA)
+    # Checkpointed, so that files converted later do not change this result.
+    newest = _read_if_exists(spark, manifest_path).groupBy("source_file").agg(F.max("version").alias("version")).checkpoint()
+    return out.join(broadcast_if_small(newest), key, "left_semi").select("source_file", *authors.AUTHOR_COLUMNS)
 
 
 def convert_update_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

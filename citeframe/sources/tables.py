@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,3 +29,22 @@ def land(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the newest version of the table in ``folder``; returns its path.
+
+    Every call writes a new folder, so readers of earlier versions are not disturbed,
+    and a version counts only once it is complete.  Older versions stay until someone
+    who knows that nothing reads them any more removes them.
+    """
+    path = f"{folder}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return path
+
+
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest complete version that :func:`publish` wrote to ``folder``."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/version-*/_SUCCESS")
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found)
+    return max((file.getPath().getParent().toString() for file in files or ()), default=None)

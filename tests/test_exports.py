@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeframe.plans import exports, streams, xml_reports
 from citeframe.session import job_dir
 from citeframe.sources import csv_io
-from citeframe.sources.tables import read_table
+from citeframe.sources.tables import newest_version, read_table
 from tests.conftest import assert_same_rows
 
 
@@ -51,13 +51,26 @@ def test_convert_shards_resumes_without_redoing_files(spark, small_dir, tmp_path
 
 
 def test_baseline_table_rerun_replaces(spark, small_dir, tmp_path):
-    path = str(tmp_path / "authors")
-    first = exports.baseline_since_year(spark, small_dir, 2000, path).count()
-    again = exports.baseline_since_year(spark, small_dir, 2000, path).count()
-    later = exports.baseline_since_year(spark, small_dir, 2010, path).count()
-    assert first == again and later <= first
-    assert all(name.startswith("Year=") or name.startswith("_") or name.startswith(".")
-               for name in os.listdir(path))
+    folder = str(tmp_path / "authors")
+    first = exports.baseline_since_year(spark, small_dir, 2000, folder)
+    before = first.collect()
+    later = exports.baseline_since_year(spark, small_dir, 2010, folder)
+    assert_same_rows(first.collect(), before)
+    assert_same_rows(later.collect(), [row for row in before if int(row.Year) >= 2010])
+    offered = spark.read.parquet(newest_version(spark, folder))
+    assert offered.count() == later.count() < len(before)
+
+
+def test_convert_shards_takes_records_added_to_a_known_file(spark, small_dir, tmp_path):
+    records = read_table(spark, small_dir, "citation_records")
+    out = str(tmp_path / "shards")
+    half = exports.convert_shards(spark, records.where("record_no % 2 = 0"), out)
+    before = half.collect()
+    full = exports.convert_shards(spark, records, out)
+    straight = exports.convert_shards(spark, records, str(tmp_path / "straight"))
+    assert_same_rows(full.collect(), straight.collect())
+    assert_same_rows(half.collect(), before)
+    assert len(before) < full.count()
 
 
 text_values = st.one_of(
