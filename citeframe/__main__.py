@@ -37,11 +37,12 @@ JOBS = {
             "approx_distinct_authors_by_journal", "approx_top_headings", "approx_year_quantiles",
             "coauthor_components", "mesh_indexing_model", "mesh_search", "mesh_search_count",
             "search_recent", "search_top_k", "search_to_authors", "citations_per_term_year",
-            "mesh_heading_names", "term_evidence")),
+            "mesh_heading_names", "term_evidence", "vocabulary_mentions",
+            "trial_prior_literature")),
         (xml_reports, (
             "xml_scan", "citations_from_xml", "xml_record_quarantine", "xml_scan_shards",
             "xml_scan_pruned", "xml_infer_schema", "keywords_by_article", "union_by_name",
-            "merge_citation_updates", "citation_revision_history")),
+            "merge_citation_updates", "citation_revision_history", "current_author_table")),
         (trial_reports, (
             "trials_table", "trial_page_validation", "json_page_scan", "trial_intervention_counts",
             "trials_by_status", "trial_dates")),

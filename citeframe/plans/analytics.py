@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeframe.operators import authors, coauthors, evidence, indexing, projections, search, stats
+from citeframe.operators import authors, coauthors, evidence, indexing, mentions, projections, search, stats
 from citeframe.plans.trial_reports import trials_table
 from citeframe.sources.tables import read_table
 
@@ -76,6 +76,18 @@ def term_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_table(spark, tables_dir, "search_terms"))
 
 
+def vocabulary_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headings whose names or synonyms occur in titles and abstracts, and whether the
+    record carries them: finds citations that nobody has indexed."""
+    return mentions.vocabulary_mentions(_citations(spark, tables_dir),
+                                        read_table(spark, tables_dir, "mesh_descriptors"))
+
+
+def trial_prior_literature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trial, the literature on its interventions published before it started."""
+    return evidence.prior_literature(trials_table(spark, tables_dir), _citations(spark, tables_dir))
+
+
 def approx_distinct_authors_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct author names per journal (HyperLogLog++, 1% relative error)."""
     return stats.approx_distinct_authors(_citations(spark, tables_dir))
