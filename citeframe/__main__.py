@@ -38,7 +38,8 @@ JOBS = {
             "coauthor_components", "mesh_indexing_model", "mesh_search", "mesh_search_count",
             "search_recent", "search_top_k", "search_to_authors", "citations_per_term_year",
             "mesh_heading_names", "term_evidence", "vocabulary_mentions",
-            "trial_prior_literature")),
+            "trial_prior_literature", "heading_cooccurrence", "hidden_heading_links", "related_citations",
+            "central_authors")),
         (xml_reports, (
             "xml_scan", "citations_from_xml", "xml_record_quarantine", "xml_scan_shards",
             "xml_scan_pruned", "xml_infer_schema", "keywords_by_article", "union_by_name",
@@ -47,7 +48,8 @@ JOBS = {
             "trials_table", "trial_page_validation", "json_page_scan", "trial_intervention_counts",
             "trials_by_status", "trial_dates")),
         (exports, ("baseline_since_year", "csv_export", "csv_with_schema")),
-        (streams, ("citation_stream_to_authors", "records_landed_per_day", "trial_pages_stream")),
+        (streams, ("citation_stream_to_authors", "records_landed_per_day", "trial_pages_stream",
+                   "citation_alerts")),
     )
     for name in names
 }

@@ -35,9 +35,12 @@ def coauthor_groups(memberships: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("author_name", "component", "component_size")
 
 
-def coauthor_components(citations: DataFrame) -> DataFrame:
-    """Components of author names (``LastName + ' ' + Initials``) linked by
-    appearing in one record."""
-    names = author_names(citations).select(
+def record_names(citations: DataFrame) -> DataFrame:
+    """``record`` and ``author_name`` (``LastName + ' ' + Initials``), each pair once."""
+    return author_names(citations).select(
         F.struct("source_file", "record_no").alias("record"), "author_name").distinct()
-    return coauthor_groups(names)
+
+
+def coauthor_components(citations: DataFrame) -> DataFrame:
+    """Components of author names linked by appearing in one record."""
+    return coauthor_groups(record_names(citations))

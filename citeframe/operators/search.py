@@ -178,8 +178,10 @@ def search_top_k(citations: DataFrame, terms: DataFrame, start: str, end: str,
                       F.col("matched_terms").alias("score"))
 
 
-def search_hits(citations: DataFrame, terms: DataFrame, start: str, end: str) -> DataFrame:
-    """The matching records themselves (all fields), for flattening downstream.
+def search_hits(citations: DataFrame, terms: DataFrame, start: str | None = None,
+                end: str | None = None) -> DataFrame:
+    """The matching records themselves (all fields), for flattening downstream;
+    without bounds, whatever their date.
 
     With a small term list this is a filter over the corpus (no shuffle); with
     a large one, the matching record keys are semi-joined back, broadcast
@@ -187,14 +189,18 @@ def search_hits(citations: DataFrame, terms: DataFrame, start: str, end: str) ->
     """
     norm = normalize_terms(terms)
     _require_terms(norm)
-    lo, hi = date_bound(start, False), date_bound(end, True)
+    lo, hi = start and date_bound(start, False), end and date_bound(end, True)
     term_list = small_term_list(norm)
     if term_list is not None:
         terms_col = F.array(*[F.lit(t) for t in term_list])
+        found = F.size(F.array_intersect(match_keys(), terms_col)) > 0
         date = parse_date(best_publish_date(F.col("Article")))
-        return citations.where(date.between(F.lit(lo), F.lit(hi))
-                               & (F.size(F.array_intersect(match_keys(), terms_col)) > 0))
-    recs = matched_records(citations, norm, lo, hi).select(*_KEY).distinct()
+        if lo:
+            found = (date >= F.lit(lo)) & found
+        if hi:
+            found = (date <= F.lit(hi)) & found
+        return citations.where(found)
+    recs = matched_records(citations, norm, lo or None, hi or None).select(*_KEY).distinct()
     return citations.join(broadcast_if_small(recs), list(_KEY), "left_semi")
 
 

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeframe.operators import authors, coauthors, evidence, indexing, mentions, projections, search, stats
+from citeframe.operators import (
+    authors, coauthors, evidence, heading_network, indexing, mentions, projections, search, stats,
+)
+from citeframe.operators.central_authors import pagerank
 from citeframe.plans.trial_reports import trials_table
 from citeframe.sources.tables import read_table
 
@@ -88,6 +91,22 @@ def trial_prior_literature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evidence.prior_literature(trials_table(spark, tables_dir), _citations(spark, tables_dir))
 
 
+def heading_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headings carried together, with lift and chi-squared against chance."""
+    return heading_network.heading_cooccurrence(_citations(spark, tables_dir))
+
+
+def hidden_heading_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headings never cited with a searched heading, yet linked to it through others."""
+    return heading_network.hidden_links(_citations(spark, tables_dir), _terms(spark, tables_dir),
+                                        read_table(spark, tables_dir, "mesh_descriptors"))
+
+
+def related_citations(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` citations closest in subject to every citation."""
+    return heading_network.related_citations(_citations(spark, tables_dir), k)
+
+
 def approx_distinct_authors_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct author names per journal (HyperLogLog++, 1% relative error)."""
     return stats.approx_distinct_authors(_citations(spark, tables_dir))
@@ -108,6 +127,13 @@ def coauthor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coauthors.coauthor_components(_citations(spark, tables_dir))
 
 
+def central_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every author of the literature on the listed terms, scored by their standing in its
+    co-author network."""
+    hits = search.search_hits(_citations(spark, tables_dir), _terms(spark, tables_dir))
+    return pagerank(coauthors.record_names(hits))
+
+
 def mesh_indexing_model(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Train the heading ranker and suggest ``k`` headings for every held-out citation."""
     return indexing.mesh_indexing(_citations(spark, tables_dir),

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citeframe.session import job_dir
-from citeframe.sources.tables import table_path
-from citeframe.streaming import citations, trials
+from citeframe.sources.tables import read_table, table_path
+from citeframe.streaming import alerts, citations, trials
 from citeframe.streaming.sources import (
     CITATION_RECORD_SCHEMA, TRIAL_PAGE_SCHEMA, read_parquet_stream,
 )
@@ -45,3 +45,12 @@ def trial_pages_stream(spark: SparkSession, tables_dir: str,
     stream = read_parquet_stream(spark, table_path(tables_dir, "trial_pages"), TRIAL_PAGE_SCHEMA)
     trials.start_trial_stream(stream, out).awaitTermination()
     return trials.read_trial_stream_output(spark, out)
+
+
+def citation_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the raw records and keep one alert per saved search term and citation."""
+    out = out_dir or job_dir(spark, "citation_alerts", tables_dir)
+    stream = read_parquet_stream(spark, table_path(tables_dir, "citation_records"),
+                                 CITATION_RECORD_SCHEMA)
+    alerts.start_alerts(stream, read_table(spark, tables_dir, "search_terms"), out).awaitTermination()
+    return alerts.read_alerts(spark, out)

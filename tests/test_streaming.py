@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from citeframe.plans import trial_reports, xml_reports
+from citeframe.sources import xml_records
 from citeframe.sources.tables import read_table
-from citeframe.streaming import citations, trials
+from citeframe.streaming import alerts, citations, trials
 from citeframe.streaming.sources import CITATION_RECORD_SCHEMA, TRIAL_PAGE_SCHEMA
 from tests.conftest import assert_same_rows
 
@@ -94,3 +96,47 @@ def test_trial_stream_equals_batch_table(spark, small_dir, tmp_path):
     from citeframe.plans import streams
     got = streams.trial_pages_stream(spark, small_dir, str(tmp_path / "s"))
     assert_same_rows(got.collect(), trial_reports.trials_table(spark, small_dir).collect())
+
+
+def _first_matches(spark, tables, records):
+    """Term and pmid to the first matching record, found record by record."""
+    parsed = xml_records.parse_records(records).checkpoint().collect()
+    terms = {r.term.strip().upper() for r in read_table(spark, tables, "search_terms").collect()}
+    found = {}
+    for row in sorted(parsed, key=lambda r: (r.landed_at, r.source_file, r.record_no)):
+        if row.problem == "ill_formed" or row.PMID is None or row.PMID._VALUE is None:
+            continue
+        headings = [h.DescriptorName for h in (row.MeshHeadingList and row.MeshHeadingList.MeshHeading) or [] if h and h.DescriptorName]
+        for term in {(value or "").upper() for name in headings for value in (name._UI, name._VALUE)} & terms:
+            found.setdefault((term, row.PMID._VALUE), (
+                term, row.PMID._VALUE, row.PMID._Version, row.source_file, row.record_no, row.landed_at, row.Article.ArticleTitle))
+    return found
+
+
+def test_alerts_survive_restarts_and_late_files(spark, small_dir, tmp_path):
+    records = read_table(spark, small_dir, "citation_records")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    files = sorted(r.source_file for r in records.select("source_file").distinct().collect())
+
+    def run():
+        stream = spark.readStream.schema(CITATION_RECORD_SCHEMA).option("maxFilesPerTrigger", 2).parquet(landing)
+        alerts.start_alerts(stream, read_table(spark, small_dir, "search_terms"), out).awaitTermination()
+
+    # The later files reach the stream first, so that earlier matches land late.
+    _land_files(records.where(F.col("source_file") > files[len(files) // 2]), landing, "source_file")
+    run()
+    early = alerts.read_alerts(spark, out).collect()
+    _land_files(records, landing, "source_file")
+    run()
+    expected = _first_matches(spark, small_dir, records)
+    assert_same_rows(alerts.read_alerts(spark, out).collect(), expected.values())
+    written = spark.read.parquet(f"{out}/alerts")
+    assert len(early) < written.where("NOT correction").count() == len(expected)
+
+    # A stop just before the last batch is marked as done makes the stream repeat it.
+    before = written.drop("batch_id").collect()
+    last = max((name for name in os.listdir(f"{out}/_checkpoint/commits") if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{out}/_checkpoint/commits/{name}")
+    run()
+    assert_same_rows(spark.read.parquet(f"{out}/alerts").drop("batch_id").collect(), before)
