@@ -17,9 +17,12 @@ from citeframe.session import checkpoint_dir
 
 DAMPING = 0.85
 
-# Scores are final once a further round would change none by more than this share; what
-# all later rounds add is at most DAMPING / (1 - DAMPING) times as much.
-TOLERANCE = 0.005
+# Scores are final once all further rounds together would change none by more than this
+# share, judged by how fast the changes shrink.
+TOLERANCE = 0.003
+
+# Rounds between two looks at the changes; each look is a job and stores the scores.
+ROUNDS = 3
 
 
 def coauthor_counts(named: DataFrame, names: DataFrame) -> DataFrame:
@@ -64,18 +67,23 @@ def pagerank(named: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     scores = classes.select("class", "size", "n_records", "n_links",
                             F.when(F.col("n_links") == 0, base).otherwise(F.lit(1.0 / max(total, 1))).alias("score")).checkpoint()
     settled = scores.where("n_links = 0")
-    moving, change = scores.where("n_links > 0"), 1.0
-    while change > tolerance * (1 - damping) / damping:
-        shares = linked.join(moving.select("class", (F.col("size") * F.col("score") / F.col("n_links")).alias("share")), "class") \
-            .groupBy("record").agg(F.sum("share").alias("share"))
-        received = linked.join(shares, "record").groupBy("class").agg(F.sum("share").alias("received"))
-        # A name's own share is in the sum of each of its records and does not come back.
-        own = F.col("n_records") * F.col("score") / F.col("n_links")
-        after = moving.join(received, "class").select(
-            "class", "size", "n_records", "n_links", (F.lit(base) + damping * (F.col("received") - own)).alias("score"),
-            F.col("score").alias("_before")).checkpoint()
-        change = after.agg(F.max(F.abs(F.col("score") - F.col("_before")) / F.col("score"))).first()[0] or 0.0
-        moving = after.drop("_before")
+    moving, change, rest = scores.where("n_links > 0"), 1.0, 1.0
+    own = F.col("n_records") * F.col("score") / F.col("n_links")
+    while rest > tolerance:
+        for _ in range(ROUNDS):
+            before = moving
+            shares = linked.join(before.select("class", (F.col("size") * F.col("score") / F.col("n_links")).alias("share")),
+                                 "class").groupBy("record").agg(F.sum("share").alias("share"))
+            received = linked.join(shares, "record").groupBy("class").agg(F.sum("share").alias("received"))
+            # A name's own share is in the sum of each of its records and does not come back.
+            moving = before.join(received, "class").select(
+                "class", "size", "n_records", "n_links", (F.lit(base) + damping * (F.col("received") - own)).alias("score"),
+                F.col("score").alias("_before"))
+        moving = moving.checkpoint()
+        last, change = change, moving.agg(F.max(F.abs(F.col("score") - F.col("_before")) / F.col("score"))).first()[0] or 0.0
+        shrinks = min(max((change / last) ** (1 / ROUNDS), 0.5), damping) if last else 0.5
+        rest = change * shrinks / (1 - shrinks)
+        moving = moving.drop("_before")
     final = settled.unionByName(moving).select("class", "score")
     return names.join(final, "class").join(coauthor_counts(named, names), "author_name", "left").select(
         "author_name", "n_records", F.coalesce("n_coauthors", F.lit(0)).alias("n_coauthors"), "score")
