@@ -39,7 +39,7 @@ JOBS = {
             "search_recent", "search_top_k", "search_to_authors", "citations_per_term_year",
             "mesh_heading_names", "term_evidence", "vocabulary_mentions",
             "trial_prior_literature", "heading_cooccurrence", "hidden_heading_links", "related_citations",
-            "central_authors")),
+            "central_authors", "author_identities")),
         (xml_reports, (
             "xml_scan", "citations_from_xml", "xml_record_quarantine", "xml_scan_shards",
             "xml_scan_pruned", "xml_infer_schema", "keywords_by_article", "union_by_name",

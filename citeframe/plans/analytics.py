@@ -11,6 +11,7 @@ from citeframe.operators import (
     authors, coauthors, evidence, heading_network, indexing, mentions, projections, search, stats,
 )
 from citeframe.operators.central_authors import pagerank
+from citeframe.operators.identities import author_identities as identify_authors
 from citeframe.plans.trial_reports import trials_table
 from citeframe.sources.tables import read_table
 
@@ -134,6 +135,11 @@ def central_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank(coauthors.record_names(hits))
 
 
+def author_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A person id for every author entry, from names, places, senior authors and identifiers."""
+    return identify_authors(_citations(spark, tables_dir))
+
+
 def mesh_indexing_model(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Train the heading ranker and suggest ``k`` headings for every held-out citation."""
     return indexing.mesh_indexing(_citations(spark, tables_dir),
