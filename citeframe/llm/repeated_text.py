@@ -266,11 +266,12 @@ def cut_repeats(texts: DataFrame, schema: str, row: Callable, part: int = PART)
     ``part`` bounds the pieces that a task compares together, not what is found.
     """
     order = texts.columns
-    names = [name for name in order if name not in ("id", "text")]
+    # Numbered fields, so that columns of any name pass through.
+    others = {name: f"c{at}" for at, name in enumerate(order) if name != "text"}
     rows = texts.select(
         F.coalesce(F.col("id").cast("long"), F.lit(2**63 - 1)).alias("id"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
-        F.struct(F.col("id").alias("_id"), *(F.col(name) for name in names)).alias("others")) \
+        F.struct(*(F.col(name).alias(field) for name, field in others.items())).alias("others")) \
         .withColumn("code", F.xxhash64("text"))
 
     marked = map_rows(rows.select("id", "code", "text"), "id long, code long, grams array<long>, places array<int>",
@@ -303,14 +304,14 @@ def cut_repeats(texts: DataFrame, schema: str, row: Callable, part: int = PART)
         .unionByName(copies) \
         .groupBy("id", "code").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
 
-    def cut(text, others, stretches):
+    def cut(text, fields, stretches):
         runs = merged(stretches)
         kept, at = [], 0
         for begin, end in runs:
             kept.append(text[at:begin])
             at = end
         kept = b"".join([*kept, text[at:]])
-        given = {"id": others["_id"], "text": text, **others}
-        return row(*(given[name] for name in order), kept, len(text) - len(kept), len(runs))
+        given = (text if name == "text" else fields[others[name]] for name in order)
+        return row(*given, kept, len(text) - len(kept), len(runs))
 
     return map_rows(rows.join(stretches, ["id", "code"], "left").select("text", "others", "stretches"), schema, cut)
