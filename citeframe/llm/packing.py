@@ -29,6 +29,7 @@ from citeframe.session import checkpoint_dir
 
 CAPACITY = 2048
 END_OF_TEXT = 0
+END_MARK = "<|endoftext|>"
 GROUP = 20_000
 
 # A sequence filled less than this after the search is packed again with others.
@@ -46,10 +47,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level encoding of a file of base64 tokens and ranks, read once a process."""
+    """The byte-level encoding of a file of base64 tokens and ranks, read once a process.
+    The id after the last rank is the end mark's."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
 
 
 def default_ranks() -> str:
@@ -61,13 +63,13 @@ def token_pieces(texts: DataFrame, ranks_file: str | None = None) -> DataFrame:
 
     A text's ids and an end mark are one document.  If it is longer than ``CAPACITY``,
     its first piece takes what is left over from whole pieces.  A null text is empty;
-    names of special tokens in a text are ordinary text.
+    ``END_MARK`` written in a text is one token, as in the vocabulary's own tokenizer.
     """
     ranks_file = ranks_file or default_ranks()
     kind = dict(texts.dtypes)["id"]
 
     def cut(key, text):
-        ids = np.array([*encoding(ranks_file).encode_ordinary(text or ""), END_OF_TEXT], "<u4")
+        ids = np.array([*encoding(ranks_file).encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4")
         starts = [0, *range(len(ids) % CAPACITY or CAPACITY, len(ids), CAPACITY)]
         ends = [*starts[1:], len(ids)]
         return key, [{"piece": at, "start": start, "length": end - start, "ids_crc32": zlib.crc32(ids[start:end])}
