@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from citeframe.operators import (
-    authors, coauthors, evidence, heading_network, indexing, mentions, projections, search, stats,
+    authors, bursts, coauthors, evidence, heading_network, indexing, mentions, projections, search, stats,
 )
 from citeframe.operators.central_authors import pagerank
 from citeframe.operators.identities import author_identities as identify_authors
@@ -108,6 +108,11 @@ def related_citations(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
     return heading_network.related_citations(_citations(spark, tables_dir), k)
 
 
+def heading_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of years in which a heading was far more frequent than it usually is."""
+    return bursts.heading_bursts(_citations(spark, tables_dir), read_table(spark, tables_dir, "mesh_descriptors"))
+
+
 def approx_distinct_authors_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct author names per journal (HyperLogLog++, 1% relative error)."""
     return stats.approx_distinct_authors(_citations(spark, tables_dir))
