@@ -66,3 +66,23 @@ def assert_same_rows(actual_rows, expected_rows):
         missing = list((want - got).elements())[:3]
         raise AssertionError(f"{sum(got.values())} rows vs {sum(want.values())} expected; "
                              f"unexpected {extra}; missing {missing}")
+
+
+def shuffled(df, metric="shuffleRecordsWritten"):
+    """Sum of ``metric`` (rows by default, or ``dataSize`` in bytes) over the shuffles that collecting ``df``
+    needs, joining as for tables too large to send to every task."""
+    df.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df.collect()
+    finally:
+        df.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+    return below(df._jdf.queryExecution().executedPlan())

@@ -9,6 +9,7 @@ from citeframe.operators import coauthors, search
 from citeframe.operators.central_authors import pagerank
 from citeframe.plans import analytics
 from citeframe.sources.tables import read_table
+from tests.conftest import shuffled
 
 
 def solved(pairs):
@@ -45,6 +46,14 @@ def test_small_networks(spark):
     assert pagerank(table.where("false")).count() == 0
 
 
+def test_long_author_lists_are_not_shuffled_as_pairs(spark):
+    """One record names 200 authors who each have a record of their own with one more."""
+    pairs = [(0, f"n{n}") for n in range(200)] + [(n + 1, name) for n in range(200) for name in (f"n{n}", f"m{n}")]
+    ranked = pagerank(spark.createDataFrame(pairs, "record int, author_name string"))
+    assert shuffled(ranked) < 10 * len(pairs)
+    check(ranked.collect(), solved(pairs))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_authors_on_the_listed_terms(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
