@@ -11,7 +11,7 @@ import pytest
 from citeframe.operators import heading_network
 from citeframe.plans import analytics
 from citeframe.sources.tables import read_table
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, shuffled
 
 
 def carried_headings(spark, tables):
@@ -108,3 +108,13 @@ def test_related_citations_are_close_to_exact_lists(spark, data_root):
         some += bool(exact)
         good += bool(exact) and len(given) == len(exact) and all(s >= 0.9 * e for (*_, s), e in zip(given, exact))
     assert good >= 0.99 * some
+
+
+def test_citations_with_the_same_headings_are_looked_up_once(spark):
+    found = heading_network.related_citations(citations_with(spark, [["x", "y", "z"]] * 300 + [["x", "w"], ["v"]]))
+    assert shuffled(found) < 1000
+    lists = defaultdict(set)
+    for row in found.where("pmid < 300").collect():
+        assert row.similarity == pytest.approx(1) and row.related_pmid not in (row.pmid, 300, 301)
+        lists[row.pmid].add((row.rank, row.related_pmid))
+    assert len(lists) == 300 and all({rank for rank, _ in near} == set(range(1, 21)) for near in lists.values())
