@@ -4,7 +4,7 @@ A learned ranker over candidate headings, trained with Spark ML on citations
 that already carry headings:
 
 * candidates: every heading whose preferred name occurs as a run of words in
-  the title or the abstract (word n-grams of the text equi-joined with the
+  the title or the abstract (runs of words in the text equi-joined with the
   vocabulary's normalized names, so the work is linear in the text and no
   pairs are enumerated), plus the ``k`` headings most often assigned;
 * features per (citation, candidate): name found in the title, name found in
@@ -30,7 +30,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeframe.operators.records import broadcast_if_small, drop_landing_copies
+from citeframe.operators.records import broadcast_if_small, drop_landing_copies, spread_for_cpu
+from citeframe.session import checkpoint_dir
 
 # Citations with headings are dealt to this many folds for out-of-fold scoring.
 FOLDS = 5
@@ -43,25 +44,19 @@ def normalized_words(c: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(c, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def word_ngrams(words: Column, max_n: int) -> Column:
-    """Distinct runs of 1 to ``max_n`` consecutive words, joined by single spaces."""
-    grams = []
-    for n in range(1, max_n + 1):
-        starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - n + 1)) \
-            .otherwise(F.array().cast("array<int>"))
-        grams.append(F.transform(starts, lambda i, n=n: F.array_join(F.slice(words, i, n), " ")))
-    return F.array_distinct(F.flatten(F.array(*grams)))
+def text_words(citations: DataFrame) -> DataFrame:
+    """Title words and abstract words of every row."""
+    abstract = F.array_join(F.col("Article.Abstract.AbstractText._VALUE"), " ")
+    return citations.select(*_KEY, normalized_words(F.col("Article.ArticleTitle")).alias("title_words"),
+                            normalized_words(abstract).alias("abstract_words"))
 
 
 def citation_texts(citations: DataFrame) -> DataFrame:
-    """Per record: pmid, title words, abstract words and distinct heading ids."""
-    abstract = F.array_join(F.col("Article.Abstract.AbstractText._VALUE"), " ")
+    """Per record: pmid and distinct heading ids."""
     uis = F.array_distinct(F.filter(F.col("MeshHeadingList.MeshHeading.DescriptorName._UI"),
                                     lambda u: u.isNotNull()))
     return drop_landing_copies(citations).select(
         *_KEY, F.col("PMID._VALUE").alias("pmid"),
-        normalized_words(F.col("Article.ArticleTitle")).alias("title_words"),
-        normalized_words(abstract).alias("abstract_words"),
         F.coalesce(uis, F.array().cast("array<string>")).alias("headings"))
 
 
@@ -77,19 +72,27 @@ def vocabulary_names(descriptors: DataFrame) -> DataFrame:
         .where(F.col("name_key") != "")
 
 
-def candidates(texts: DataFrame, names: DataFrame, max_words: int, popular: list[str]) -> DataFrame:
-    """(record, heading) candidates with the match features."""
-    def matches(words_col: str, flag: str) -> DataFrame:
-        grams = texts.select(*_KEY, F.explode(word_ngrams(F.col(words_col), max_words)).alias("name_key"))
-        return grams.join(names, "name_key").select(*_KEY, "descriptor_ui", F.lit(1.0).alias(flag))
+def candidates(citations: DataFrame, records: DataFrame, names: DataFrame, lengths: list[int], popular: list[str]) -> DataFrame:
+    """(record, heading) candidates with the match features; ``lengths`` are the numbers of
+    words that ``names`` have.
+
+    Each word is laid out beside the ones after it, so that runs of words are put together
+    in generated code.  Copies of a record match the same names, so they change nothing."""
+    def part(words: str, in_title: float) -> Column:
+        return F.struct(F.col(words).alias("words"), F.lit(in_title).alias("in_title"), F.lit(1 - in_title).alias("in_abstract"))
 
-    found = matches("title_words", "in_title").unionByName(
-        matches("abstract_words", "in_abstract"), allowMissingColumns=True)
-    popular_rows = texts.select(*_KEY, F.explode(F.array(*[F.lit(u) for u in popular])).alias("descriptor_ui"))
-    return found.unionByName(popular_rows, allowMissingColumns=True) \
-        .groupBy(*_KEY, "descriptor_ui").agg(
-            F.coalesce(F.max("in_title"), F.lit(0.0)).alias("in_title"),
-            F.coalesce(F.max("in_abstract"), F.lit(0.0)).alias("in_abstract"))
+    parts = text_words(spread_for_cpu(citations)).select(
+        *_KEY, F.inline(F.array(part("title_words", 1.0), part("abstract_words", 0.0)))).where(F.size("words") > 0)
+    beside = F.arrays_zip(*(F.slice("words", step + 1, F.size("words")).alias(f"w{step}") for step in range(max(lengths))))
+    phrases = F.array(*(F.when(F.col(f"next.w{length - 1}").isNotNull(), F.concat_ws(
+        " ", *(F.col(f"next.w{step}") for step in range(length)))) for length in lengths))
+    found = parts.select(*_KEY, "in_title", "in_abstract", F.explode(beside).alias("next")) \
+        .select(*_KEY, "in_title", "in_abstract", F.explode(phrases).alias("name_key")) \
+        .join(names, "name_key").select(*_KEY, "descriptor_ui", "in_title", "in_abstract")
+    popular_rows = records.select(*_KEY, F.explode(F.array(*[F.lit(u) for u in popular])).alias("descriptor_ui"),
+                                  F.lit(0.0).alias("in_title"), F.lit(0.0).alias("in_abstract"))
+    return found.unionByName(popular_rows).groupBy(*_KEY, "descriptor_ui").agg(
+        F.max("in_title").alias("in_title"), F.max("in_abstract").alias("in_abstract"))
 
 
 def mesh_indexing(citations: DataFrame, descriptors: DataFrame, k: int = 5,
@@ -100,9 +103,10 @@ def mesh_indexing(citations: DataFrame, descriptors: DataFrame, k: int = 5,
     suggestion is among their headings; records without headings are scored by
     a model trained on all records with headings (``is_assigned`` is null).
     """
-    texts = citation_texts(citations).withColumn(
-        "fold", F.when(F.size("headings") > 0, fold_of(F.col("pmid"), folds)))
-    labelled = texts.where(F.col("fold").isNotNull())
+    checkpoint_dir(citations.sparkSession)
+    records = citation_texts(citations).withColumn(
+        "fold", F.when(F.size("headings") > 0, fold_of(F.col("pmid"), folds))).checkpoint()
+    labelled = records.where(F.col("fold").isNotNull())
 
     # Heading counts per fold; a row's frequency feature leaves out its own fold
     # (fold -1, for records without headings, uses every labelled citation).
@@ -125,11 +129,12 @@ def mesh_indexing(citations: DataFrame, descriptors: DataFrame, k: int = 5,
     unseen = math.log(1.0 / (n_all + 1))
 
     names = vocabulary_names(descriptors)
-    max_words = names.select(F.max(F.size(F.split("name_key", " ")))).first()[0] or 1
+    # A handful of numbers, whatever the number of names.
+    lengths = sorted(row[0] for row in names.select(F.size(F.split("name_key", " "))).distinct().collect()) or [1]
     names = broadcast_if_small(names)
 
-    cands = candidates(texts, names, max_words, popular)
-    featured = cands.join(texts.select(*_KEY, "pmid", "headings", F.coalesce("fold", F.lit(-1)).alias("fold")),
+    cands = candidates(citations, records, names, lengths, popular)
+    featured = cands.join(records.select(*_KEY, "pmid", "headings", F.coalesce("fold", F.lit(-1)).alias("fold")),
                           list(_KEY)) \
         .join(broadcast_if_small(log_freq), ["descriptor_ui", "fold"], "left") \
         .fillna({"log_frequency": unseen})
