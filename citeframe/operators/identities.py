@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeframe.operators.components import connected_components
-from citeframe.operators.records import drop_landing_copies
+from citeframe.operators.records import RECORD_KEY
 from citeframe.session import checkpoint_dir
 
 # Latin letters with marks and the plain letters they are also written with.
@@ -34,11 +34,14 @@ def plain_name(name: Column) -> Column:
 
 def author_evidence(citations: DataFrame) -> DataFrame:
     """Every author entry with its position, name, ``identifier``, full ``given`` name and
-    evidence ``keys``."""
+    evidence ``keys``.
+
+    A key is the kind of evidence and 128 bits of hashes for its text, which may hold a whole
+    address.  Copies of a record are dropped last, when their rows are short."""
     people = F.col("Article.AuthorList.Author")
     senior = F.try_element_at(F.filter(people, lambda a: a["LastName"].isNotNull()), F.lit(-1))
     a = F.col("_author")
-    rows = drop_landing_copies(citations).select(
+    rows = citations.select(
         "source_file", "record_no", F.col("PMID._VALUE").alias("pmid"), senior.alias("_senior"),
         F.posexplode(people).alias("_at", "_author")).where(a.isNotNull())
     given = F.split(F.trim(plain_name(a["ForeName"])), " +")[0]
@@ -66,7 +69,9 @@ def author_evidence(citations: DataFrame) -> DataFrame:
                    key("place and leader", "surname", "initial", "place", "leader"),
                    F.when(F.col("surname").isNull(), key("group", "group")))
     return parts.select("source_file", "record_no", "author_index", "pmid", "author_name", "entry", "identifier", "given",
-                        F.filter(keys, lambda k: k.isNotNull()).alias("keys"))
+                        F.transform(F.filter(keys, lambda k: k.isNotNull()), lambda k: F.struct(
+                            k.startswith("mail").alias("mail"), F.xxhash64(k).alias("one"), F.xxhash64(F.lit(1), k).alias("two")))
+                        .alias("keys")).dropDuplicates([*RECORD_KEY, "author_index"])
 
 
 def author_identities(citations: DataFrame) -> DataFrame:
@@ -87,10 +92,10 @@ def author_identities(citations: DataFrame) -> DataFrame:
     # Place and leader alone do not join two different full names.
     fits = F.coalesce((F.col("given") == F.col("_given")) & (F.col("given") == F.col("_last")), F.lit(True))
     open_entries = evidence.where("identifier IS NULL").drop("identifier")
-    joined = open_entries.join(known, "key").where(fits | F.col("key").startswith("mail")).groupBy("entry").agg(
-        F.min("least").alias("person"), F.max("greatest").alias("_other")).where("person = _other").drop("_other")
+    joined = open_entries.join(known, "key").where(fits | F.col("key.mail")).groupBy("entry").agg(
+        F.min("least").alias("person"), F.max("greatest").alias("_other")).where("person = _other").drop("_other").checkpoint()
     rest = open_entries.join(joined, "entry", "left_anti").checkpoint()
-    one_name = F.coalesce(F.min("given") == F.max("given"), F.lit(True)) | F.col("key").startswith("mail")
+    one_name = F.coalesce(F.min("given") == F.max("given"), F.lit(True)) | F.col("key.mail")
     hubs = rest.groupBy("key").agg(
         F.when(one_name, F.min("entry")).otherwise(F.min(F.when(F.col("given").isNull(), F.col("entry")))).alias("b"),
         one_name.alias("one_name"), F.count(F.lit(1)).alias("n")).where("n > 1 AND b IS NOT NULL")

@@ -7,9 +7,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from citeframe.operators.identities import author_identities, plain_name
+from citeframe.operators.identities import author_evidence, author_identities, plain_name
 from citeframe.plans import analytics
 from citeframe.sources.tables import read_table
+from tests.conftest import shuffled
 
 SHAPE = ("source_file string, record_no bigint, PMID struct<_VALUE: bigint>, Article struct<AuthorList: struct<Author: array<"
          "struct<LastName: string, ForeName: string, Initials: string, CollectiveName: string, Identifier: struct<_Source: "
@@ -67,6 +68,17 @@ def test_every_entry_has_one_person_and_identifiers_stay_apart(spark, odd_dir):
     assert named.where("n > 1").count() == 0
 
 
+def test_long_addresses_are_not_shuffled(spark):
+    """Two copies of each record, with an invented address of 20,000 letters."""
+    author = ("Sur", "Given", "G", None, None, [("Institute " * 2000,)])
+    records = [("f", number, (number,), (([author, author],),)) for number in (1, 2, 1, 2)]
+    citations = spark.createDataFrame(records, SHAPE)
+    evidence = author_evidence(citations)
+    assert shuffled(evidence.select("entry", F.explode("keys").alias("key")).groupBy("key").count(), "dataSize") < 20_000
+    assert evidence.count() == 4
+    assert len({row.person_id for row in author_identities(citations).collect()}) == 1
+
+
 def test_names_without_marks(spark):
     row = spark.createDataFrame([("O'Brien-Łøžek É",)], "name string").select(plain_name(F.col("name"))).first()
     assert row[0] == "obrienlozek e"
